@@ -7,10 +7,11 @@ distinct tokens and a per-worker cache remembers words already seen.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
-from functools import lru_cache
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -197,10 +198,18 @@ def ascii_fold(term: str) -> str:
     return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
 
 
-@lru_cache(maxsize=500_000)
+_CACHE: dict[str, str] = {}
+_CACHE_LIMIT = 500_000
+
+
 def search_term(token: str) -> str:
     """Stem a lower-case token, then fold it to ASCII, as the search analyser does."""
-    return ascii_fold(stem(token))
+    term = _CACHE.get(token)
+    if term is None:
+        term = ascii_fold(stem(token))
+        if len(_CACHE) < _CACHE_LIMIT:
+            _CACHE[token] = term
+    return term
 
 
 @pandas_udf(StringType())
@@ -213,3 +222,7 @@ def _search_terms(tokens: pd.Series) -> pd.Series:
 def search_term_col(col: Column) -> Column:
     """Column version of :func:`search_term` (Arrow-batched)."""
     return _search_terms(col)
+
+
+# Ship this module's code with the UDF so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
