@@ -123,3 +123,109 @@ def constraint_violations_query(spark: SparkSession, root: str) -> DataFrame:
         table(spark, root, "user_interactions"), table(spark, root, "user_accounts"),
         table(spark, root, "login_sessions"), table(spark, root, "article_vectors"),
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------
+
+USERS_BY_DOMAIN_SQL = """
+SELECT id,
+       coalesce(list_has_any(domaines, ['genomics', 'bioinformatics']), false) AS matches_any,
+       coalesce(len(domaines) > 0 AND list_has_all(domaines, ['genomics', 'bioinformatics']), false) AS matches_all
+FROM user_accounts
+"""
+
+ACTIVE_SESSIONS_SQL = """
+SELECT id, user_id, created_at, expires_at FROM login_sessions
+WHERE coalesce(is_active, false)
+  AND (created_at IS NULL OR created_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00')
+  AND expires_at > TIMESTAMPTZ '2025-06-30 00:00:00+00'
+  AND (revoked_at IS NULL OR revoked_at > TIMESTAMPTZ '2025-06-30 00:00:00+00')
+"""
+
+DELETED_USERS_SQL = """
+SELECT DISTINCT d.user_id FROM account_deletions d JOIN user_accounts a ON a.id = d.user_id
+"""
+
+ERASE_USER_INTERACTIONS_SQL = f"""
+SELECT * FROM user_interactions WHERE user_id NOT IN ({DELETED_USERS_SQL}) OR user_id IS NULL
+"""
+
+ERASE_USER_SESSIONS_SQL = f"""
+SELECT * FROM login_sessions WHERE user_id NOT IN ({DELETED_USERS_SQL}) OR user_id IS NULL
+"""
+
+ANONYMIZE_RECOMMENDATION_LOGS_SQL = f"""
+SELECT id, CASE WHEN user_id IN ({DELETED_USERS_SQL}) THEN NULL ELSE user_id END AS user_id,
+       query_text, results_ids, algorithm, embedding_model, alpha_value, results_count, latency_ms, "timestamp"
+FROM recommendation_logs
+"""
+
+ACCOUNT_ERASURE_SQL = f"""
+WITH deleted AS ({DELETED_USERS_SQL})
+SELECT 'user_accounts' AS table_name, count(*) AS rows_before,
+       count(*) FILTER (WHERE id NOT IN (SELECT user_id FROM deleted)) AS rows_after,
+       count(*) FILTER (WHERE id IN (SELECT user_id FROM deleted)) AS rows_changed
+FROM user_accounts
+UNION ALL
+SELECT 'user_interactions', count(*), count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM deleted)),
+       count(*) FILTER (WHERE user_id IN (SELECT user_id FROM deleted)) FROM user_interactions
+UNION ALL
+SELECT 'login_sessions', count(*), count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM deleted)),
+       count(*) FILTER (WHERE user_id IN (SELECT user_id FROM deleted)) FROM login_sessions
+UNION ALL
+SELECT 'recommendation_logs', count(*), count(*),
+       count(*) FILTER (WHERE user_id IN (SELECT user_id FROM deleted)) FROM recommendation_logs
+"""
+
+INTERACTION_ORPHANS_SQL = """
+SELECT DISTINCT 'user_interactions' AS table_name, id AS row_id, user_id FROM user_interactions
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM user_accounts)
+UNION ALL
+SELECT 'login_sessions', id, user_id FROM login_sessions
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM user_accounts)
+UNION ALL
+SELECT 'recommendation_logs', id, user_id FROM recommendation_logs
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM user_accounts)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT DISTINCT * FROM (
+    SELECT 'user_interactions' AS table_name, id AS row_key, 'rating_range' AS rule FROM user_interactions
+    WHERE rating IS NOT NULL AND (rating < 1 OR rating > 5)
+    UNION ALL SELECT 'user_interactions', id, 'not_null' FROM user_interactions
+    WHERE user_id IS NULL OR article_id IS NULL OR action_type IS NULL
+    UNION ALL SELECT 'user_interactions', id, 'length' FROM user_interactions
+    WHERE length(action_type) > 50 OR length(article_id) > 255
+    UNION ALL SELECT 'user_accounts', id, 'not_null' FROM user_accounts
+    WHERE email IS NULL OR nom IS NULL OR mot_de_passe IS NULL
+    UNION ALL SELECT 'user_accounts', id, 'length' FROM user_accounts
+    WHERE length(email) > 255 OR length(nom) > 255 OR length(prenom) > 255 OR length(mot_de_passe) > 255
+       OR length(institution) > 500
+    UNION ALL SELECT 'login_sessions', id, 'not_null' FROM login_sessions
+    WHERE user_id IS NULL OR token IS NULL OR expires_at IS NULL
+    UNION ALL SELECT 'article_vectors', article_id, 'dims' FROM article_vectors
+    WHERE embedding IS NOT NULL AND len(embedding) <> 64
+)
+"""
+
+ACCOUNT_CHANGES_MERGE_SQL = """
+WITH feed AS (
+    SELECT DISTINCT change_id, user_id, nom, prenom, institution, domaines, is_active, changed_at FROM account_updates
+), latest AS (
+    SELECT DISTINCT user_id,
+           last_value(nom IGNORE NULLS) OVER w AS nom,
+           last_value(prenom IGNORE NULLS) OVER w AS prenom,
+           last_value(institution IGNORE NULLS) OVER w AS institution,
+           last_value(domaines IGNORE NULLS) OVER w AS domaines,
+           last_value(is_active IGNORE NULLS) OVER w AS is_active
+    FROM feed
+    WINDOW w AS (PARTITION BY user_id ORDER BY changed_at, change_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT a.id, a.email, coalesce(l.nom, a.nom) AS nom, coalesce(l.prenom, a.prenom) AS prenom,
+       coalesce(l.institution, a.institution) AS institution, coalesce(l.domaines, a.domaines) AS domaines,
+       coalesce(l.is_active, a.is_active) AS is_active, a.created_at,
+       CASE WHEN l.user_id IS NOT NULL THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE a.updated_at END AS updated_at,
+       a.last_login
+FROM user_accounts a LEFT JOIN latest l ON l.user_id = a.id
+"""

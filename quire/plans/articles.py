@@ -409,3 +409,35 @@ def article_facet_search(
     hits = facet_filter(bronze, source=source, date_from=date_from, date_to=date_to,
                         min_citations=min_citations, **facets)
     return hits.select("id", "source", "journal", "publication_date")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------
+
+_USABLE_VECTOR_SQL = ("embedding IS NOT NULL AND len(embedding) = embedding_dims"
+                      " AND list_bool_or(list_transform(embedding, lambda x: x <> 0))")
+
+LATEST_ARTICLE_VECTORS_SQL = f"""
+SELECT article_id, embedding_model, embedding_dims, embedding, computed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY article_id, embedding_model
+                                 ORDER BY computed_at DESC NULLS LAST, embedding) AS rn
+    FROM article_vectors WHERE {_USABLE_VECTOR_SQL}
+) WHERE rn = 1
+"""
+
+CATALOG_EMBEDDING_STATUS_SQL = f"""
+WITH usable AS (
+    SELECT article_id, count(DISTINCT embedding_model) AS n FROM article_vectors
+    WHERE {_USABLE_VECTOR_SQL} GROUP BY article_id
+)
+SELECT m.id, u.article_id IS NOT NULL AS is_embedded, m.is_embedded AS stored,
+       m.is_embedded IS NULL OR m.is_embedded <> (u.article_id IS NOT NULL) AS drift,
+       coalesce(u.n, 0) AS n_models
+FROM articles_metadata m LEFT JOIN usable u ON u.article_id = m.id
+"""
+
+NEWEST_ARTICLES_SQL = """
+SELECT source, CAST(rank AS INTEGER) AS rank, id, title, publication_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY source ORDER BY publication_date DESC, id) AS rank
+    FROM articles_metadata WHERE publication_date IS NOT NULL
+) WHERE rank <= 20
+"""

@@ -174,3 +174,68 @@ def interaction_topic_publish(spark: SparkSession, root: str, sink_format: str =
 
 def recent_cutoff(as_of: dt.datetime, days: int) -> dt.datetime:
     return as_of - dt.timedelta(days=days)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------
+
+ACCEPTED_INTERACTIONS_SQL = """
+WITH first_delivery AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at) AS rn FROM user_interactions
+    ) WHERE rn = 1
+), classified AS (
+    SELECT f.*, coalesce(f."timestamp", f.ingested_at) AS event_time,
+           CASE WHEN a.id IS NULL THEN 'orphan_user'
+                WHEN f.user_id IS NULL OR f.article_id IS NULL OR f.action_type IS NULL THEN 'missing_field'
+                WHEN length(f.action_type) > 50 OR length(f.article_id) > 255 THEN 'too_long'
+                WHEN f.rating IS NOT NULL AND (f.rating < 1 OR f.rating > 5) THEN 'rating_range'
+           END AS reason
+    FROM first_delivery f LEFT JOIN user_accounts a ON a.id = f.user_id
+)
+SELECT id, user_id, article_id, action_type, rating, duration_seconds, recommended_by, event_time,
+       CAST(timezone('UTC', event_time) AS DATE) AS event_date
+FROM classified WHERE reason IS NULL
+"""
+
+POPULAR_ARTICLES_SQL = f"""
+WITH accepted AS ({ACCEPTED_INTERACTIONS_SQL})
+SELECT article_id, count(*) AS nombre_interactions, avg(rating) AS note_moyenne,
+       count(DISTINCT user_id) AS nombre_utilisateurs
+FROM accepted WHERE action_type IN ('read', 'download', 'bookmark', 'rating')
+GROUP BY article_id ORDER BY nombre_interactions DESC, article_id
+"""
+
+USER_STATS_SQL = f"""
+WITH accepted AS ({ACCEPTED_INTERACTIONS_SQL}),
+per_user AS (
+    SELECT user_id, count(DISTINCT article_id) AS n, avg(rating) AS r, max(event_time) AS t
+    FROM accepted GROUP BY user_id
+)
+SELECT a.id, a.email, a.nom, coalesce(p.n, 0) AS articles_lus, p.r AS note_moyenne, p.t AS derniere_activite
+FROM user_accounts a LEFT JOIN per_user p ON p.user_id = a.id
+"""
+
+RECENT_INTERACTIONS_SQL = f"""
+WITH accepted AS ({ACCEPTED_INTERACTIONS_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, id) AS rank FROM accepted
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, id, article_id, action_type, event_time FROM ranked WHERE rank <= 10
+"""
+
+RECOMMENDATION_ATTRIBUTION_SQL = f"""
+WITH accepted AS ({ACCEPTED_INTERACTIONS_SQL})
+SELECT recommended_by, action_type, count(*) AS n_interactions, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT article_id) AS n_articles, avg(rating) AS mean_rating
+FROM accepted WHERE recommended_by IS NOT NULL GROUP BY recommended_by, action_type
+"""
+
+INTERACTION_TOPIC_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS key,
+       to_json(struct_pack(user_id := user_id, article_id := article_id, action_type := action_type,
+                           rating := rating, duration_seconds := duration_seconds,
+                           recommended_by := recommended_by,
+                           "timestamp" := strftime(timezone('UTC', coalesce("timestamp", ingested_at)),
+                                                   '%Y-%m-%dT%H:%M:%S.%f'))) AS value
+FROM user_interactions
+"""

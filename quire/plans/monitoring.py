@@ -77,3 +77,35 @@ def served_list_latency(spark: SparkSession, root: str) -> DataFrame:
         F.percentile_approx(lat, 0.5, 10000).alias("p50_ms"),
         F.percentile_approx(lat, 0.95, 10000).alias("p95_ms"),
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------
+
+JOB_LOG_SUMMARY_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY spark_job_id, stage
+                                 ORDER BY ("timestamp" IS NULL), "timestamp" DESC, log_id DESC) AS rn
+    FROM job_logs
+)
+SELECT spark_job_id, stage, count(*) AS n_events,
+       count(*) FILTER (WHERE status = 'success') AS n_success,
+       count(*) FILTER (WHERE status = 'error') AS n_error,
+       count(*) FILTER (WHERE status = 'running') AS n_running,
+       max(status) FILTER (WHERE rn = 1) AS last_status,
+       max("timestamp") FILTER (WHERE rn = 1) AS last_at,
+       sum(records_processed) FILTER (WHERE status = 'success') AS records
+FROM ranked GROUP BY spark_job_id, stage
+"""
+
+LOG_RETENTION_SQL = """
+SELECT log_id, "timestamp", stage, status, spark_job_id FROM job_logs
+WHERE "timestamp" IS NULL OR "timestamp" >= TIMESTAMPTZ '2025-12-01 00:00:00+00'
+"""
+
+MESSAGE_RETENTION_SQL = """
+SELECT msg_id, msg_key, published_at FROM article_messages
+WHERE published_at >= TIMESTAMPTZ '2025-12-24 00:00:00+00'
+"""
+
+TABLE_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS name, count(*) AS doc_count FROM {name}" for name in TABLES)
