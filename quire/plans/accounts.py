@@ -38,7 +38,7 @@ def active_sessions(spark: SparkSession, root: str, as_of: dt.datetime = SESSION
     t = ts_lit(as_of)
     s = table(spark, root, "login_sessions")
     cond = (
-        F.coalesce(F.col("is_active"), F.lit(False))
+        (F.col("is_active") == F.lit(True))
         & (F.col("created_at").isNull() | (F.col("created_at") <= t))
         & (F.col("expires_at") > t)
         & (F.col("revoked_at").isNull() | (F.col("revoked_at") > t))

@@ -149,6 +149,30 @@ def bronze_articles_load(spark: SparkSession, root: str, bronze_path: str | None
     return spark.read.parquet(f"{base}/bronze").select(*BRONZE_COLUMNS)
 
 
+# -- topic ---------------------------------------------------------------------
+
+def article_topic_messages(bronze: DataFrame) -> DataFrame:
+    """(key, value): the article id and the 18-field record as UTF-8 JSON, nulls kept."""
+    from quire.functions.dates import iso_naive_text
+
+    record = F.struct(
+        "id", "source", "title", "abstract", "authors", "keywords", "publication_date", "journal", "doi",
+        "citations_count", F.array().cast("array<string>").alias("references"), "pmid", "mesh_terms",
+        "arxiv_id", "arxiv_categories", "language", iso_naive_text(F.col("collected_at")).alias("collected_at"),
+        "processing_status",
+    )
+    return bronze.select(F.col("id").alias("key"), F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
+
+
+def article_topic_publish(spark: SparkSession, root: str, sink_format: str = "parquet") -> DataFrame:
+    """Publish the bronze articles to the article topic sink (a folder sink here)."""
+    from quire.sources.topics import publish
+
+    path = run_dir(spark, "article_topic")
+    publish(article_topic_messages(bronze_rows(spark, root)), sink_format, path)
+    return spark.read.format(sink_format).load(path).select("key", "value")
+
+
 # -- silver ------------------------------------------------------------------
 
 def silver_from_bronze(bronze: DataFrame, job_id: str = "silver", now: dt.datetime = DEFAULT_NOW) -> DataFrame:

@@ -24,6 +24,9 @@ INTERACTION_COLUMNS = (
 )
 
 
+REQUIRED_COLUMNS = ("id", "user_id", "article_id", "action_type", "rating", "timestamp", "ingested_at")
+
+
 def classify_interactions(interactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Landed activity with ``event_time``, ``event_date`` and a rejection ``reason``.
 
@@ -43,17 +46,31 @@ def classify_interactions(interactions: DataFrame, accounts: DataFrame) -> DataF
         (F.col("rating").isNotNull() & ~F.col("rating").between(1, 5), "rating_range"),
     ])
     event_time = F.coalesce(F.col("timestamp"), F.col("ingested_at"))
+    optional = [c for c in ("duration_seconds", "recommended_by") if c in interactions.columns]
     return joined.select(
-        "id", "user_id", "article_id", "action_type", "rating", "duration_seconds", "recommended_by",
+        "id", "user_id", "article_id", "action_type", "rating", *optional,
         event_time.alias("event_time"), F.to_date(event_time).alias("event_date"),
         "ingested_at", reason.alias("reason"),
     )
 
 
-def accepted_interactions(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted rows of the interaction load (lazy)."""
-    classified = classify_interactions(table(spark, root, "user_interactions"), table(spark, root, "user_accounts"))
-    return classified.filter(F.col("reason").isNull()).select(*INTERACTION_COLUMNS)
+def accepted_interactions(spark: SparkSession, root: str, where=None, extra: tuple[str, ...] | None = None) -> DataFrame:
+    """Accepted rows of the interaction load (lazy).
+
+    ``where`` is an optional predicate applied before the de-duplication, so
+    that it reaches the Parquet scan.  It is only correct for columns that
+    every delivery of one event shares; the jobs here do not assume that and
+    filter after the de-duplication.  ``extra`` limits the optional columns
+    carried through (default: duration_seconds and recommended_by), so unused
+    columns are never read.
+    """
+    keep = ("duration_seconds", "recommended_by") if extra is None else extra
+    raw = table(spark, root, "user_interactions").select(*REQUIRED_COLUMNS, *keep)
+    if where is not None:
+        raw = raw.filter(where)
+    classified = classify_interactions(raw, table(spark, root, "user_accounts"))
+    cols = [c for c in INTERACTION_COLUMNS if c in classified.columns]
+    return classified.filter(F.col("reason").isNull()).select(*cols)
 
 
 def engaged(df: DataFrame) -> DataFrame:
@@ -92,7 +109,7 @@ def interaction_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def popular_articles(spark: SparkSession, root: str) -> DataFrame:
     """Engagement per article: interactions, mean rating and distinct readers, most engaged first."""
-    rows = engaged(accepted_interactions(spark, root))
+    rows = engaged(accepted_interactions(spark, root, extra=()))
     return rows.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("nombre_interactions"),
         F.avg("rating").alias("note_moyenne"),
@@ -102,7 +119,7 @@ def popular_articles(spark: SparkSession, root: str) -> DataFrame:
 
 def user_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per account: distinct articles, mean rating and latest activity; inactive readers included."""
-    per_user = accepted_interactions(spark, root).groupBy("user_id").agg(
+    per_user = accepted_interactions(spark, root, extra=()).groupBy("user_id").agg(
         F.count_distinct("article_id").alias("articles_lus"),
         F.avg("rating").alias("note_moyenne"),
         F.max("event_time").alias("derniere_activite"),
@@ -126,7 +143,7 @@ def recent_interactions(spark: SparkSession, root: str, n: int = 10) -> DataFram
 
 def recommendation_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Activity per recommending algorithm and action type."""
-    rows = accepted_interactions(spark, root).filter(F.col("recommended_by").isNotNull())
+    rows = accepted_interactions(spark, root, extra=("recommended_by",)).filter(F.col("recommended_by").isNotNull())
     return rows.groupBy("recommended_by", "action_type").agg(
         F.count(F.lit(1)).alias("n_interactions"),
         F.count_distinct("user_id").alias("n_users"),
@@ -142,7 +159,7 @@ def domain_engagement(spark: SparkSession, root: str) -> DataFrame:
     silver = silver_rows(spark, root).filter(F.col("domain").isNotNull()).select(
         F.col("id").alias("article_id"), "domain"
     )
-    rows = engaged(accepted_interactions(spark, root)).join(silver, "article_id")
+    rows = engaged(accepted_interactions(spark, root, extra=())).join(silver, "article_id")
     return rows.groupBy("domain").agg(
         F.count(F.lit(1)).alias("n_interactions"),
         F.count_distinct("user_id").alias("n_users"),
@@ -166,9 +183,11 @@ def interaction_topic_messages(interactions: DataFrame) -> DataFrame:
 
 def interaction_topic_publish(spark: SparkSession, root: str, sink_format: str = "parquet") -> DataFrame:
     """Publish every landed interaction to the topic sink (a folder sink here)."""
+    from quire.sources.topics import publish
+
     msgs = interaction_topic_messages(table(spark, root, "user_interactions"))
     path = run_dir(spark, "interaction_topic")
-    msgs.write.mode("append").format(sink_format).save(path)
+    publish(msgs, sink_format, path)
     return spark.read.format(sink_format).load(path).select("key", "value")
 
 

@@ -82,3 +82,18 @@ def test_bronze_rerun_adds_nothing(spark, tmp_path):
     first.write.parquet(str(tmp_path / "bronze"))
     again = articles.append_new_articles(spark, str(tmp_path / "bronze"), articles.bronze_rows(spark, root))
     assert again.count() == first.count()
+
+
+def test_article_topic_round_trip(spark):
+    import json
+
+    root = data_path("odd")
+    bronze = {r["id"]: r.asDict() for r in articles.bronze_rows(spark, root).collect()}
+    got = {r["key"]: json.loads(r["value"]) for r in articles.article_topic_publish(spark, root).collect()}
+    assert set(got) == set(bronze)
+    for i, msg in got.items():
+        assert len(msg) == 18 and msg["references"] == [] and "pmid" in msg and "arxiv_id" in msg
+        b = bronze[i]
+        for f in ("title", "abstract", "authors", "keywords", "mesh_terms", "journal", "pmid", "arxiv_id"):
+            assert msg[f] == b[f]
+        assert msg["collected_at"] == (b["collected_at"].strftime("%Y-%m-%dT%H:%M:%S.%f") if b["collected_at"] else None)
