@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the row that is smallest in ``order`` (a total order).
+    """One row per key: the row that is smallest in ``order``, then in its own values.
 
-    Implemented as ``groupBy`` + ``min_by`` of the whole row, which aggregates
-    partially before the shuffle, so a hot key (an article resent thousands of
-    times) is reduced on the map side instead of in a single task.
+    Implemented as ``groupBy`` + ``min`` of one struct holding the order keys
+    followed by the whole row.  The row itself breaks any remaining tie, so
+    the result never depends on partitioning.  The aggregate is computed
+    partially before the shuffle, so a hot key (an article resent thousands
+    of times) is reduced map-side instead of in a single task.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    agg = df.groupBy(*keys).agg(F.min_by(F.struct(*others), order_key).alias("_row"))
+    order_cols = [(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order)]
+    packed = F.struct(*order_cols, *[F.col(c) for c in others])
+    agg = df.groupBy(*keys).agg(F.min(packed).alias("_row"))
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
