@@ -171,3 +171,59 @@ def test_profile_summary_lists(spark):
     for r in rows:
         assert len(r["top_domains"]) <= 3 and len(r["top_keywords"]) <= 5
         assert len(r["recent_article_ids"]) == len(set(r["recent_article_ids"])) <= 10
+
+
+def test_profile_summary_matches_python(spark, accepted):
+    from collections import Counter
+
+    from quire.plans.articles import silver_rows
+
+    root = data_path("sf0.01")
+    silver = {r["id"]: r for r in silver_rows(spark, root).collect()}
+    _, rows = duck(root, f"select user_id, article_id, action_type, event_time from ({ACCEPTED_INTERACTIONS_SQL})")
+    engaged, last = {}, {}
+    for u, a, act, t in rows:
+        if act in ENGAGED:
+            engaged.setdefault(u, set()).add(a)
+        last.setdefault(u, {})
+        last[u][a] = max(last[u].get(a, t), t)
+    got = {r["user_id"]: r for r in recommend.profile_summary_query(spark, root).collect()}
+    assert set(got) == set(last)
+
+    def ranked(counter, n):
+        return [v for v, _ in sorted(counter.items(), key=lambda x: (-x[1], x[0]))[:n]]
+
+    for u in last:
+        arts = [silver[a] for a in engaged.get(u, ()) if a in silver]
+        doms = Counter(s["domain"] for s in arts if s["domain"] is not None)
+        kws = Counter(k for s in arts for k in set(s["keywords"]) if k is not None)
+        recent = [a for a, _ in sorted(last[u].items(), key=lambda x: (-x[1].timestamp(), x[0]))[:10]]
+        assert got[u]["top_domains"] == ranked(doms, 3), u
+        assert got[u]["top_keywords"] == ranked(kws, 5), u
+        assert got[u]["recent_article_ids"] == recent, u
+
+
+def test_domain_engagement_matches_python(spark, accepted):
+    from quire.plans.articles import silver_rows
+    from quire.plans.interactions import domain_engagement
+
+    root = data_path("sf0.01")
+    dom = {r["id"]: r["domain"] for r in silver_rows(spark, root).collect() if r["domain"] is not None}
+    want = {}
+    for u, a, act, rating, _ in accepted:
+        if act in ENGAGED and a in dom:
+            w = want.setdefault(dom[a], [0, set(), set(), []])
+            w[0] += 1
+            w[1].add(u)
+            w[2].add(a)
+            if rating is not None:
+                w[3].append(rating)
+    got = {r["domain"]: r for r in domain_engagement(spark, root).collect()}
+    assert set(got) == set(want)
+    for d, (n, users, arts, ratings) in want.items():
+        g = got[d]
+        assert (g["n_interactions"], g["n_users"], g["n_articles"]) == (n, len(users), len(arts))
+        if ratings:
+            assert math.isclose(g["mean_rating"], sum(ratings) / len(ratings))
+        else:
+            assert g["mean_rating"] is None
