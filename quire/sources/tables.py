@@ -34,3 +34,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def store_table(df: DataFrame, path: str, recreate: bool = False, partition_by: list[str] | None = None) -> None:
+    """Store a dataset under its declared schema.
+
+    An existing table is left alone unless ``recreate`` is set, in which case
+    it is replaced, as index setup creates or re-creates a collection.
+    """
+    write_table(df, path, mode="overwrite" if recreate else "ignore", partition_by=partition_by)

@@ -70,3 +70,26 @@ def test_rating_constraint(spark):
     empty_vec = spark.createDataFrame([], "article_id string, embedding array<float>")
     got = constraint_violations(inter, empty_acc, empty_ses, empty_vec).filter(F.col("rule") == "rating_range")
     assert sorted(r["row_key"] for r in got.collect()) == ["3", "4"]
+
+
+def test_column_defaults_fill_and_keep(spark):
+    from quire.operators.defaults import column_defaults
+
+    now = dt.datetime(2026, 1, 1)
+    df = spark.createDataFrame([("u1", "a", None), (None, "b", 1)], "id string, email string, v int")
+    got = {r["email"]: r for r in column_defaults(df, "users", ts_lit(now)).collect()}
+    assert got["a"]["id"] == "u1" and got["a"]["domaines"] == [] and got["a"]["is_active"] is True
+    assert len(got["b"]["id"]) == 36 and got["b"]["created_at"] == now
+    again = {r["email"]: r["id"] for r in column_defaults(df, "users", ts_lit(now)).collect()}
+    assert again["b"] == got["b"]["id"]
+
+
+def test_store_table_recreate(spark, tmp_path):
+    from quire.sources.tables import store_table
+
+    path = str(tmp_path / "t")
+    store_table(spark.createDataFrame([(1,)], "x int"), path)
+    store_table(spark.createDataFrame([(2,)], "x int"), path)
+    assert [r["x"] for r in spark.read.parquet(path).collect()] == [1]
+    store_table(spark.createDataFrame([(3,)], "x int"), path, recreate=True)
+    assert [r["x"] for r in spark.read.parquet(path).collect()] == [3]
