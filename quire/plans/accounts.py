@@ -125,7 +125,7 @@ def constraint_violations_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) --------
+# -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 
 USERS_BY_DOMAIN_SQL = """
 SELECT id,

@@ -435,7 +435,7 @@ def article_facet_search(
     return hits.select("id", "source", "journal", "publication_date")
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) --------
+# -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 
 _USABLE_VECTOR_SQL = ("embedding IS NOT NULL AND len(embedding) = embedding_dims"
                       " AND list_bool_or(list_transform(embedding, lambda x: x <> 0))")

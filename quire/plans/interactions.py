@@ -195,7 +195,7 @@ def recent_cutoff(as_of: dt.datetime, days: int) -> dt.datetime:
     return as_of - dt.timedelta(days=days)
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) --------
+# -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 
 ACCEPTED_INTERACTIONS_SQL = """
 WITH first_delivery AS (

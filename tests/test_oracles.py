@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, on the sf0.01 tables and on the odd-row copy."""
+"""Each query against an SQL statement of its result, on the sf0.01 tables and on the odd-row copy."""
 
 from __future__ import annotations
 
