@@ -55,3 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def shared_table(spark: SparkSession, name: str) -> str:
+    """The stable path of an append-only table kept under the shared folder."""
+    return f"{shared_dir(spark)}/tables/{name}"
