@@ -1,28 +1,12 @@
-"""Shared fixtures: one local Spark session and the test table folders."""
+"""Shared fixture: one local Spark session for the tests."""
 
 from __future__ import annotations
 
-import collections
-import datetime as dt
-import math
-import os
 import tempfile
-import time
 
-import duckdb
 import pytest
 
 from quire.session import build_session
-from quire.sources.tables import TABLES
-
-os.environ["TZ"] = "UTC"
-time.tzset()
-
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_path(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
 
 
 @pytest.fixture(scope="session")
@@ -36,43 +20,3 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
-
-
-def duck(root: str, sql: str):
-    """Run ``sql`` in DuckDB with every table of ``root`` registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    rel = con.sql(sql)
-    return rel.columns, rel.fetchall()
-
-
-def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def bag(columns, rows, order):
-    idx = [columns.index(c) for c in order]
-    return collections.Counter(tuple(norm(r[i]) for i in idx) for r in rows)
-
-
-def assert_same(df, sql_result, columns=None):
-    """The Spark result equals the SQL result as a multiset of rows."""
-    sql_cols, sql_rows = sql_result
-    cols = columns or df.columns
-    got = bag(df.columns, [tuple(r) for r in df.collect()], cols)
-    want = bag(list(sql_cols), sql_rows, cols)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"missing {sum(missing.values())}: {list(missing)[:3]}; extra {sum(extra.values())}: {list(extra)[:3]}")

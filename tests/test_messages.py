@@ -5,7 +5,7 @@ from __future__ import annotations
 import brute_force as B
 import duckdb
 import pytest
-from conftest import data_path, norm
+from helpers import data_path, norm
 
 from quire.operators.quality import schema_audit, validate_articles
 from quire.plans import articles

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, data_path, duck
+from helpers import assert_same, data_path, duck
 
 from quire.plans import accounts, articles, interactions, monitoring, payloads
 

@@ -8,7 +8,7 @@ import math
 import brute_force as B
 import numpy as np
 import pytest
-from conftest import data_path, duck
+from helpers import data_path, duck
 
 from quire.plans import recommend
 from quire.plans.articles import model_vectors

@@ -7,7 +7,7 @@ import math
 import brute_force as B
 import numpy as np
 import pytest
-from conftest import data_path
+from helpers import data_path
 
 from quire.operators.knn import block_cosine_topk
 from quire.plans import recommend, vectors
@@ -73,7 +73,7 @@ def test_profile_vectors(spark):
     import duckdb
 
     from quire.plans.interactions import ACCEPTED_INTERACTIONS_SQL
-    from conftest import duck
+    from helpers import duck
 
     root = data_path("sf0.01")
     _, acc = duck(root, f"select user_id, article_id, action_type, rating from ({ACCEPTED_INTERACTIONS_SQL})")
