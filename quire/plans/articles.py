@@ -149,6 +149,41 @@ def bronze_articles_load(spark: SparkSession, root: str, bronze_path: str | None
     return spark.read.parquet(f"{base}/bronze").select(*BRONZE_COLUMNS)
 
 
+# -- partial records ---------------------------------------------------------------
+
+# Template values of the unified record for fields a partial record omits.
+TEMPLATE_DEFAULTS = {
+    "abstract": "", "authors": [], "keywords": [], "publication_date": "", "journal": "", "doi": "",
+    "citations_count": 0, "references": [], "pmid": None, "mesh_terms": [], "arxiv_id": None,
+    "arxiv_categories": [], "language": "en", "processing_status": "raw",
+}
+PARTIAL_SOURCES = ("s2orc", "manual")
+
+
+def _template_value(name: str, value) -> Column:
+    if isinstance(value, list):
+        return F.array().cast("array<string>")
+    if name == "citations_count":
+        return F.lit(value).cast("int")
+    return F.lit(value).cast("string")
+
+
+def article_defaults(spark: SparkSession, root: str, sources: tuple[str, ...] = PARTIAL_SOURCES) -> DataFrame:
+    """Valid partial topic records conformed to the 18-field template, with the fields it filled.
+
+    Sources such as s2orc or manual send only a few fields; every absent or
+    null optional field takes the template value, and ``filled_fields`` lists
+    those fields in template order.
+    """
+    v = validated_articles(spark, root).filter(F.col("is_valid") & F.col("source").isin(*sources))
+    filled = F.array_compact(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in TEMPLATE_DEFAULTS]))
+    return v.select(
+        "msg_id", "id", "source", "title",
+        *[F.coalesce(F.col(n), _template_value(n, d)).alias(n) for n, d in TEMPLATE_DEFAULTS.items()],
+        "collected_at", filled.alias("filled_fields"),
+    )
+
+
 # -- topic ---------------------------------------------------------------------
 
 def article_topic_messages(bronze: DataFrame) -> DataFrame:

@@ -97,3 +97,20 @@ def test_article_topic_round_trip(spark):
         for f in ("title", "abstract", "authors", "keywords", "mesh_terms", "journal", "pmid", "arxiv_id"):
             assert msg[f] == b[f]
         assert msg["collected_at"] == (b["collected_at"].strftime("%Y-%m-%dT%H:%M:%S.%f") if b["collected_at"] else None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_article_defaults_fill_partial_records(spark, folder):
+    template = articles.TEMPLATE_DEFAULTS
+    want = {}
+    for msg_id, _, value in messages(folder):
+        obj = B.decode(value)
+        if B.reason(obj) is None and obj["source"] in ("s2orc", "manual"):
+            filled = [f for f in template if obj.get(f) is None]
+            want[msg_id] = ({f: (template[f] if obj.get(f) is None else obj[f]) for f in template}, filled)
+    got = {r["msg_id"]: r for r in articles.article_defaults(spark, data_path(folder)).collect()}
+    assert set(got) == set(want)
+    for m, (fields, filled) in want.items():
+        assert got[m]["filled_fields"] == filled
+        for f, v in fields.items():
+            assert got[m][f] == v, (m, f)
