@@ -46,6 +46,24 @@ def active_sessions(spark: SparkSession, root: str, as_of: dt.datetime = SESSION
     return s.filter(cond).select("id", "user_id", "created_at", "expires_at")
 
 
+def session_activity(spark: SparkSession, root: str, as_of: dt.datetime = SESSIONS_AS_OF) -> DataFrame:
+    """Per reader with sessions: sessions opened, sessions valid at ``as_of``, distinct addresses,
+    and the first and last session start."""
+    t = ts_lit(as_of)
+    s = table(spark, root, "login_sessions")
+    valid = ((F.col("is_active") == F.lit(True))
+             & (F.col("created_at").isNull() | (F.col("created_at") <= t))
+             & (F.col("expires_at") > t)
+             & (F.col("revoked_at").isNull() | (F.col("revoked_at") > t)))
+    return s.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count_if(F.coalesce(valid, F.lit(False))).alias("n_active"),
+        F.count_distinct("ip_address").alias("n_addresses"),
+        F.min("created_at").alias("first_session_at"),
+        F.max("created_at").alias("last_session_at"),
+    )
+
+
 def account_changes_merge(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Apply the account change feed and write the new account snapshot."""
     accounts = table(spark, root, "user_accounts").select(*ACCOUNT_COLUMNS)
@@ -208,6 +226,17 @@ SELECT DISTINCT * FROM (
 )
 """
 
+SESSION_ACTIVITY_SQL = """
+SELECT user_id, count(*) AS n_sessions,
+       count(*) FILTER (WHERE coalesce(is_active, false)
+                          AND (created_at IS NULL OR created_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00')
+                          AND expires_at > TIMESTAMPTZ '2025-06-30 00:00:00+00'
+                          AND (revoked_at IS NULL OR revoked_at > TIMESTAMPTZ '2025-06-30 00:00:00+00')) AS n_active,
+       count(DISTINCT ip_address) AS n_addresses, min(created_at) AS first_session_at,
+       max(created_at) AS last_session_at
+FROM login_sessions GROUP BY user_id
+"""
+
 ACCOUNT_CHANGES_MERGE_SQL = """
 WITH feed AS (
     SELECT DISTINCT change_id, user_id, nom, prenom, institution, domaines, is_active, changed_at FROM account_updates

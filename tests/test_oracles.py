@@ -10,6 +10,7 @@ from quire.plans import accounts, articles, interactions, monitoring, payloads
 CASES = [
     ("users_by_domain", accounts.users_by_domain, accounts.USERS_BY_DOMAIN_SQL),
     ("active_sessions", accounts.active_sessions, accounts.ACTIVE_SESSIONS_SQL),
+    ("session_activity", accounts.session_activity, accounts.SESSION_ACTIVITY_SQL),
     ("account_changes_merge", accounts.account_changes_merge, accounts.ACCOUNT_CHANGES_MERGE_SQL),
     ("account_erasure", accounts.account_erasure, accounts.ACCOUNT_ERASURE_SQL),
     ("erase_user_interactions", accounts.erase_user_interactions, accounts.ERASE_USER_INTERACTIONS_SQL),
