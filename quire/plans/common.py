@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.operators.recommend import ENGAGED_ACTIONS
 from quire.session import prepare, run_dir
 from quire.sources.tables import read_table, write_table
 
@@ -14,8 +15,6 @@ from quire.sources.tables import read_table, write_table
 DEFAULT_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
 # Time split between training and evaluation activity.
 EVAL_CUT = dt.datetime(2025, 7, 1, 0, 0, 0)
-# Actions that count as engagement with an article.
-ENGAGED_ACTIONS = ("read", "download", "bookmark", "rating")
 # Embedding model used by search and recommendation unless told otherwise.
 DEFAULT_MODEL = "biobert"
 
