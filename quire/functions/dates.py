@@ -22,9 +22,7 @@ def strict_iso_date(col: Column) -> Column:
 
 def multi_format_date(col: Column) -> Column:
     """Search-index date rule: yyyy-MM-dd, yyyy-MM, yyyy, then epoch milliseconds."""
-    millis = F.expr("try_cast(NULL AS BIGINT)")
-    digits = col.rlike(r"^[0-9]+$")
-    as_long = F.when(digits, col.try_cast("bigint")).otherwise(millis)
+    as_long = F.when(col.rlike(r"^[0-9]+$"), col.try_cast("bigint"))
     return F.coalesce(
         strict_iso_date(col),
         F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.try_to_date(F.concat(col, F.lit("-01")), "yyyy-MM-dd")),

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators.recommend import ENGAGED_ACTIONS
 from quire.session import prepare, run_dir
 from quire.sources.tables import read_table, write_table
 
