@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +44,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; the jobs never fall back to
-    a machine-local folder, because executors may be lost at any time.
+    It is the cluster's ``spark.checkpoint.dir``.  Only a local session, whose
+    tasks all run on this machine, gets a temporary folder if it has none; on a
+    cluster that is an error, because other machines couldn't read it.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quire-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
