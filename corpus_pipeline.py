@@ -36,8 +36,7 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text as sampled pieces; the text is what the pieces spell."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return pieces.decode_pieces(pieces.sample_pieces(docs, model), model, "text")
+    return pieces.sample_pieces(docs, tokenizer_file("piece_bpe_32k.model"), decoded="text")
 
 
 STAGES = [

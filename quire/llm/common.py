@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from quire.session import run_dir
+from quire.session import prepare, run_dir
 
+ROWS = 512  # rows that Python computes on at once, whatever size of batch Spark sends
 Columns = Callable[[pa.RecordBatch], list]
 
 
@@ -46,13 +47,15 @@ def with_arrow_columns(df: DataFrame, schema: str, start: Callable[[], Columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = start()
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             new = [
                 values if isinstance(values, pa.Array) else pa.array(values, kind)
                 for values, kind in zip(columns(batch), types, strict=True)
             ]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in keep] + new, names=out.names)
+        pa.default_memory_pool().release_unused()  # the process waits for other tasks
 
+    prepare(df.sparkSession)
     return df.mapInArrow(run, out)
 
 

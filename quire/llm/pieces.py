@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -15,7 +14,7 @@ from quire.llm.common import utf8, with_arrow_columns
 SPACE = "▁"
 UNIT = re.compile(r"\n| *[^ \n]+| +")  # spaces and the word after them: no piece goes on beyond, and none has a line end
 BYTE_LOG = -20.0  # log weight of a byte piece, so bytes serve only what no piece covers
-CACHED = 200_000  # units whose lattices a task remembers
+CACHED = 50_000  # units whose lattices a task remembers
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -53,43 +52,50 @@ class PieceSampler:
             elif self.texts[i]:
                 self.pieces[piece.replace(SPACE, " ")] = i
                 self.logs[i] = -sharpness * np.log(10 - model.get_score(i))
-        self.begun = {p[:n]: -1 for p in self.pieces for n in range(1, len(p))} | self.pieces
+        # The pieces as a tree of characters: steps from a state and a character to the next state.
+        self.longest = max(map(len, self.pieces))
+        begun = {"": 0}
+        for piece in self.pieces:
+            for n in range(1, len(piece) + 1):
+                begun.setdefault(piece[:n], len(begun))
+        steps = sorted((begun[p[:-1]] << 21 | ord(p[-1]) + 1, state) for p, state in begun.items() if p)
+        self.steps, self.states = np.array(steps, np.int64).T.copy()
+        self.piece_at = np.array([self.pieces.get(p, -1) for p in begun], np.int64)
         # A unit is known by its last node.  Nodes are numbered on; each has an edge for
         # every piece that ends there, with the node where the piece begins (-1: the unit's start).
         self.units: dict[str, int] = {}
         self.nodes = self.edges = 0
         self.cumulated, self.edge, self.source = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.begin = np.zeros(0, np.int32)  # of each node, its first edge
 
     def _add(self, units: list[str]) -> None:
         """Filter forwards: store how likely each piece that ends at a node is."""
-        get = self.begun.get
-        packed = []
-        at = 0  # of each unit the place before its first character
-        for unit in units:
-            n = len(unit)
-            for start in range(n):
-                for end in range(start + 1, n + 1):
-                    i = get(unit[start:end])
-                    if i is None:
-                        break
-                    if i >= 0:
-                        packed.append((at + end) << 39 | (at + start) << 15 | i)
-            at += n + 1
         sizes = np.array([len(u) + 1 for u in units])
-        origin = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        edges = np.array(packed, np.int64)
-        character = np.delete(np.arange(at), np.cumsum(sizes) - sizes)  # places of all characters: their byte pieces
-        code = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.int64)
-        end = np.concatenate([edges >> 39, character])
-        start = np.concatenate([edges >> 15 & (1 << 24) - 1, character - 1])
-        piece = np.concatenate([edges & (1 << 15) - 1, -1 - code])
+        at = int(sizes.sum())  # each unit has the place before its first character, and one for each character
+        character = np.delete(np.arange(at), np.cumsum(sizes) - sizes)
+        code = np.zeros(at + 1, np.int64)  # 0 after the end of a unit, where no piece goes on
+        code[character - 1] = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32) + 1
+        ends, starts, found = [character], [character - 1], [-code[character - 1]]
+        start, state = character - 1, np.zeros(len(character), np.int64)
+        for n in range(self.longest):
+            key = state << 21 | code[start + n]
+            step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            on = self.steps[step] == key
+            start, state = start[on], self.states[step[on]]
+            piece = self.piece_at[state]
+            own = piece >= 0
+            ends.append(start[own] + n + 1)
+            starts.append(start[own])
+            found.append(piece[own])
+        end, start, piece = (np.concatenate(x) for x in (ends, starts, found))
         order = np.argsort(end, kind="stable")
         end, start, piece = end[order], start[order], piece[order]
+        origin = np.repeat(np.cumsum(sizes) - sizes, sizes)
         raw = np.where(piece < 0, -1 - piece, 0)
         log = np.where(piece < 0, BYTE_LOG * (1 + (raw > 0x7F) + (raw > 0x7FF) + (raw > 0xFFFF)), self.logs[np.maximum(piece, 0)])
         total = np.zeros(at)
         level = end - origin[end]
-        order = np.argsort(level, kind="stable")
+        order = np.argsort(level.astype(np.int16) if len(level) and level.max() < 1 << 15 else level, kind="stable")
         weight = np.empty(len(end))
         for own in np.split(order, np.flatnonzero(np.diff(level[order])) + 1):
             w = total[start[own]] + log[own]
@@ -106,6 +112,8 @@ class PieceSampler:
         if used > len(self.edge):
             self.cumulated, self.edge, self.source = (np.concatenate([x[:self.edges], np.zeros(used, x.dtype)]) for x in (self.cumulated, self.edge, self.source))
         self.cumulated[self.edges:used], self.edge[self.edges:used] = share, piece
+        begin = np.flatnonzero(np.r_[True, last[:-1]]) + self.edges
+        self.begin = np.concatenate([self.begin[:self.nodes], begin.astype(np.int32)])
         first = start == origin[start]
         self.source[self.edges:used] = np.where(first, -1, self.nodes + start - 1 - np.repeat(np.arange(len(units)), sizes)[start])
         self.nodes, self.edges = int(node[-1]) + 1, used
@@ -120,7 +128,7 @@ class PieceSampler:
         at = size = 0
         for i, unit in enumerate(new, 1):
             size += len(unit) + 1
-            if size > 1 << 20 or i == len(new):
+            if size > 1 << 17 or i == len(new):
                 self._add(new[at:i])
                 at, size = i, 0
         last = list(map(self.units.__getitem__, flat))
@@ -132,7 +140,11 @@ class PieceSampler:
         node, unit = np.array(last, np.int64), np.arange(len(row))
         found, owners, step = [], [], 0
         while len(unit):
-            at = np.searchsorted(cumulated, node + np.minimum(_uniform(seed, step), 1 - 2.0 ** -30), "right")
+            at, drawn = self.begin[node], node + np.minimum(_uniform(seed, step), 1 - 2.0 ** -30)
+            beyond = np.flatnonzero(cumulated[at] <= drawn)
+            while len(beyond):
+                at[beyond] += 1
+                beyond = beyond[cumulated[at[beyond]] <= drawn[beyond]]
             found.append(edge[at])
             owners.append(unit)
             node = source[at]
@@ -144,7 +156,7 @@ class PieceSampler:
                 del self.units[u]
             self.nodes, self.edges = nodes, edges
         if not found:
-            return [np.zeros(0, np.int64) for _ in texts]
+            return [np.zeros(0, np.int32) for _ in texts]
         # Pieces were drawn from the last to the first of each unit.
         drawn = np.bincount(np.concatenate(owners), minlength=len(row))
         after = np.cumsum(drawn)
@@ -161,7 +173,7 @@ class PieceSampler:
             wide = np.repeat(ids, widths)
             wide[wide < 0] = [i for x in raw for i in x]
             ids = wide
-        return np.split(ids, np.cumsum(sizes)[:-1])
+        return np.split(ids.astype(np.int32), np.cumsum(sizes)[:-1])
 
     def bytes_of(self, code: int) -> list[int]:
         """The byte pieces of a character."""
@@ -171,12 +183,7 @@ class PieceSampler:
         return b"".join(map(self.texts.__getitem__, ids)).decode()
 
 
-@lru_cache(2)
-def _sampler(model_file: str, sharpness: float) -> PieceSampler:
-    return PieceSampler(model_file, sharpness)
-
-
-def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
+def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0, decoded: str | None = None) -> DataFrame:
     """Append ``piece_ids``, a random segmentation of the text into the model's pieces.
 
     Every way to cut the text into pieces can come up, in proportion to the
@@ -184,28 +191,30 @@ def sample_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed
     and text only, so a rerun gives the same ids however rows are spread.  No
     character is normalised, and none is put before the text: joining the
     pieces gives back the text exactly.  Characters without a piece become byte
-    pieces.  Null and empty texts have no pieces.  A column that already has
-    this name is replaced.
+    pieces.  Null and empty texts have no pieces.  With ``decoded``, a column
+    of that name gets the text that the pieces spell; it may be ``text``
+    itself.  Columns that already have these names are replaced.
     """
 
     def start():
-        sampler = _sampler(model_file, sharpness)
+        sampler = PieceSampler(model_file, sharpness)
 
         def columns(batch):
-            texts, seeds = [t.decode() for t in utf8(batch, "text")], batch.column("_seed").to_pylist()
-            return [[x for at in range(0, len(texts), 512) for x in sampler.encode(texts[at:at + 512], seeds[at:at + 512])]]
+            ids = sampler.encode([t.decode() for t in utf8(batch, "text")], batch.column("_seed").to_pylist())
+            return [ids] if decoded is None else [ids, [sampler.decode(x.tolist()) for x in ids]]
 
         return columns
 
     seeded = docs.withColumn("_seed", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    return with_arrow_columns(seeded, "piece_ids array<int>", start).drop("_seed")
+    schema = "piece_ids array<int>" + (f", {decoded} string" if decoded else "")
+    return with_arrow_columns(seeded, schema, start).drop("_seed")
 
 
 def decode_pieces(rows: DataFrame, model_file: str, column: str = "decoded") -> DataFrame:
     """Append the text that ``piece_ids`` spell; null ids give an empty text."""
 
     def start():
-        sampler = _sampler(model_file, 1.0)
+        sampler = PieceSampler(model_file)
         return lambda batch: [[sampler.decode(ids or []) for ids in batch.column("piece_ids").to_pylist()]]
 
     return with_arrow_columns(rows, f"{column} string", start)

@@ -75,9 +75,9 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """A sampled segmentation of every document, and the text that it spells."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    docs = pieces.sample_pieces(read_table(prepare(spark), root, "documents").select("doc_id", "text"), model)
-    return pieces.decode_pieces(docs.drop("text"), model, "text").select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "text")
+    docs = read_table(prepare(spark), root, "documents").select("doc_id", "text")
+    found = pieces.sample_pieces(docs, tokenizer_file("piece_bpe_32k.model"), decoded="text")
+    return found.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "text")
 
 
 def private_data(spark: SparkSession, root: str) -> DataFrame:
