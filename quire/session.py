@@ -16,6 +16,8 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows sent to Python at once; documents can be long.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
