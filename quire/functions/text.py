@@ -41,8 +41,13 @@ def clean_text(col: Column) -> Column:
 
 
 def words(col: Column, pattern: str = WORD) -> Column:
-    """Lower-cased maximal runs of ``pattern`` as an array (empty for NULL)."""
-    return F.regexp_extract_all(F.lower(F.coalesce(col, F.lit(""))), F.lit(pattern), 0)
+    """Maximal runs of ``pattern``, each character in simple lower case, as an array (empty for NULL).
+
+    Simple lower case maps one character to one.  ``lower`` differs for two
+    letters: it splits a dotted capital I and gives a final sigma its own form.
+    """
+    single = F.translate(F.coalesce(col, F.lit("")), "Σİ", "σi")
+    return F.regexp_extract_all(F.lower(single), F.lit(pattern), 0)
 
 
 def remove_bracket_tags(col: Column) -> Column:

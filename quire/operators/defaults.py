@@ -37,14 +37,18 @@ def _defaults(now: Column) -> dict[str, dict[str, tuple[Column | None, T.DataTyp
 
 
 def column_defaults(df: DataFrame, table: str, now: Column) -> DataFrame:
-    """Fill omitted or NULL columns of ``table`` with their declared defaults."""
+    """Fill omitted or NULL columns of ``table`` with their declared defaults.
+
+    A generated id depends on every value that the row was given.
+    """
     spec = _defaults(now)[table]
-    key_cols = [c for c in df.columns if c not in spec]
-    out = df
+    key_cols = [c for c in df.columns if c not in spec or spec[c][0] is not None]
+    given = [F.col(c).alias(f"_given_{i}") for i, c in enumerate(key_cols)]
+    out = df.select("*", *given)
     for name, (default, dtype) in spec.items():
-        value = derived_uuid(*key_cols) if default is None else default
+        value = derived_uuid(*[f"_given_{i}" for i in range(len(given))]) if default is None else default
         if name in out.columns:
             out = out.withColumn(name, F.coalesce(F.col(name), value.cast(dtype)))
         else:
             out = out.withColumn(name, value.cast(dtype))
-    return out
+    return out.drop(*[f"_given_{i}" for i in range(len(given))])

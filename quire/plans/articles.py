@@ -19,7 +19,9 @@ from quire.functions.text import clean_text
 from quire.functions.vectors import usable_vector
 from quire.operators.maintenance import insert_if_absent, keep_first, upsert
 from quire.operators.quality import schema_audit, validate_articles
-from quire.plans.common import DEFAULT_MODEL, DEFAULT_NOW, persist_and_read, table, ts_lit
+from quire.plans.common import (
+    DEFAULT_MODEL, DEFAULT_NOW, append_new, persist_and_read, table, ts_lit, warehouse_table,
+)
 from quire.session import run_dir
 from quire.sources.messages import decode_messages
 
@@ -124,29 +126,18 @@ def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
     return bronze_from_validated(validated_articles(spark, root))
 
 
-def append_new_articles(spark: SparkSession, bronze_path: str | None, batch: DataFrame) -> DataFrame:
-    """The bronze snapshot after appending ids it does not hold yet.
+def bronze_articles_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the topic into bronze: quarantine invalid messages, first arrival per id wins.
 
-    A unique index keeps the first insert, so later resends change nothing
-    and a rerun over the same topic adds no row.
+    The bronze table is kept between runs.  Only ids that it lacks are
+    appended, so later resends change nothing and a rerun adds no row.
     """
-    if bronze_path is None:
-        return batch
-    existing = spark.read.parquet(bronze_path)
-    return insert_if_absent(existing, batch.select(*existing.columns), "id")
-
-
-def bronze_articles_load(spark: SparkSession, root: str, bronze_path: str | None = None) -> DataFrame:
-    """Load the topic into bronze: quarantine invalid messages, first arrival per id wins."""
     validated = validated_articles(spark, root).persist()
-    base = run_dir(spark, "bronze_articles_load")
-    (validated.filter(~F.col("is_valid"))
-     .select("msg_id", "id", "reason", "published_at")
-     .write.mode("overwrite").parquet(f"{base}/quarantine"))
-    bronze = append_new_articles(spark, bronze_path, bronze_from_validated(validated))
-    bronze.write.mode("overwrite").parquet(f"{base}/bronze")
+    rejected = validated.filter(~F.col("is_valid")).select("msg_id", "id", "reason", "published_at")
+    append_new(spark, rejected, warehouse_table(root, "rejected_messages"), key="msg_id")
+    bronze = append_new(spark, bronze_from_validated(validated), warehouse_table(root, "bronze_articles"))
     validated.unpersist()
-    return spark.read.parquet(f"{base}/bronze").select(*BRONZE_COLUMNS)
+    return bronze.select(*BRONZE_COLUMNS)
 
 
 # -- partial records ---------------------------------------------------------------
@@ -319,7 +310,7 @@ def search_documents(silver: DataFrame, bronze: DataFrame, vectors: DataFrame, m
 
 def search_index_build(spark: SparkSession, root: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """Build and write the gold search documents, then refresh article statuses and the catalog flag."""
-    bronze = bronze_rows(spark, root)
+    bronze = persist_and_read(spark, bronze_rows(spark, root), "search_index_bronze")
     silver = silver_from_bronze(bronze)
     gold = search_documents(silver, bronze, table(spark, root, "article_vectors"), model)
     base = run_dir(spark, "search_index_build")
@@ -331,10 +322,9 @@ def search_index_build(spark: SparkSession, root: str, model: str = DEFAULT_MODE
     )
     status.write.mode("overwrite").parquet(f"{base}/article_status")
     catalog = table(spark, root, "articles_metadata")
-    refreshed = catalog.join(embedded, "id", "left").select(
-        *[F.coalesce(F.col("_emb"), F.lit(False)).alias(c) if c == "is_embedded" else F.col(c)
-          for c in catalog.columns]
-    )
+    flags = catalog_embedding_status(spark, root).select("id", F.col("is_embedded").alias("_emb"))
+    refreshed = catalog.join(flags, "id").select(
+        *[F.col("_emb").alias(c) if c == "is_embedded" else F.col(c) for c in catalog.columns])
     refreshed.write.mode("overwrite").parquet(f"{base}/articles_metadata")
     return out
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.session import prepare, run_dir
+from quire.session import prepare, run_dir, shared_table
 from quire.sources.tables import read_table, write_table
 
 # Fixed run instant used when a job is not given one, so reruns agree.
@@ -39,3 +41,27 @@ def persist_and_read(
     write_table(df, path, partition_by=partition_by)
     out = spark.read.parquet(path)
     return out.select(*df.columns)
+
+
+def warehouse_table(root: str, name: str) -> str:
+    """Name of the stored table that a job keeps for one folder of source tables."""
+    return f"{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}/{name}"
+
+
+def append_new(spark: SparkSession, rows: DataFrame, name: str, key: str = "id",
+               partition_by: list[str] | None = None, spread: list[str] | None = None) -> DataFrame:
+    """Append the rows whose ``key`` a stored table lacks, and return the whole table.
+
+    A rerun or an overlapping batch therefore adds nothing twice.  The rows
+    must have unique keys among themselves.  ``spread`` names columns by whose
+    ranges the new rows are divided among files.
+    """
+    path = shared_table(spark, name)
+    try:
+        rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti").select(*rows.columns)
+    except AnalysisException:  # the first run creates the table
+        pass
+    if spread:
+        rows = rows.repartitionByRange(*spread)
+    write_table(rows, path, mode="append", partition_by=partition_by)
+    return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quire.operators.maintenance import keep_first
 from quire.operators.quality import first_failure
 from quire.operators.recommend import ENGAGED_ACTIONS
-from quire.plans.common import table
+from quire.plans.common import append_new, table, warehouse_table
 from quire.session import run_dir
 
 INTERACTION_COLUMNS = (
@@ -53,20 +53,15 @@ def classify_interactions(interactions: DataFrame, accounts: DataFrame) -> DataF
     )
 
 
-def accepted_interactions(spark: SparkSession, root: str, where=None, extra: tuple[str, ...] | None = None) -> DataFrame:
+def accepted_interactions(spark: SparkSession, root: str, extra: tuple[str, ...] | None = None) -> DataFrame:
     """Accepted rows of the interaction load (lazy).
 
-    ``where`` is an optional predicate applied before the de-duplication, so
-    that it reaches the Parquet scan.  It is only correct for columns that
-    every delivery of one event shares; the jobs here do not assume that and
-    filter after the de-duplication.  ``extra`` limits the optional columns
+    ``extra`` limits the optional columns
     carried through (default: duration_seconds and recommended_by), so unused
     columns are never read.
     """
     keep = ("duration_seconds", "recommended_by") if extra is None else extra
     raw = table(spark, root, "user_interactions").select(*REQUIRED_COLUMNS, *keep)
-    if where is not None:
-        raw = raw.filter(where)
     classified = classify_interactions(raw, table(spark, root, "user_accounts"))
     cols = [c for c in INTERACTION_COLUMNS if c in classified.columns]
     return classified.filter(F.col("reason").isNull()).select(*cols)
@@ -77,29 +72,20 @@ def engaged(df: DataFrame) -> DataFrame:
     return df.filter(F.col("action_type").isin(*ENGAGED_ACTIONS))
 
 
-def write_interactions(classified: DataFrame, table_path: str, quarantine_path: str,
-                       existing_path: str | None = None, spark: SparkSession | None = None) -> None:
-    """Write accepted rows partitioned by day and rejected rows with their reason.
+def interaction_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load landed activity into the day-partitioned interaction table.
 
-    Rows whose id is already in ``existing_path`` are skipped, so a rerun or an
-    overlapping batch adds no duplicate id.  Range partitioning on
-    (event_date, id) keeps files per day few and balanced even on hot days.
+    The table is kept between runs: an id that it or the quarantine already
+    holds is not written again.  Range partitioning on (event_date, id) keeps
+    the files of a day few and balanced even on hot days.
     """
+    classified = classify_interactions(table(spark, root, "user_interactions"), table(spark, root, "user_accounts")).persist()
     accepted = classified.filter(F.col("reason").isNull()).select(*INTERACTION_COLUMNS)
-    if existing_path is not None and spark is not None:
-        accepted = accepted.join(spark.read.parquet(existing_path).select("id"), "id", "left_anti")
-    (accepted.repartitionByRange("event_date", "id")
-     .write.mode("append").partitionBy("event_date").parquet(table_path))
-    (classified.filter(F.col("reason").isNotNull())
-     .write.mode("append").parquet(quarantine_path))
-
-
-def interaction_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Load landed activity into the day-partitioned interaction table."""
-    classified = classify_interactions(table(spark, root, "user_interactions"), table(spark, root, "user_accounts"))
-    base = run_dir(spark, "interaction_ingest")
-    write_interactions(classified, f"{base}/interactions", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/interactions").select(*INTERACTION_COLUMNS)
+    stored = append_new(spark, accepted, warehouse_table(root, "interactions"), partition_by=["event_date"],
+                        spread=["event_date", "id"])
+    append_new(spark, classified.filter(F.col("reason").isNotNull()), warehouse_table(root, "rejected_interactions"))
+    classified.unpersist()
+    return stored.select(*INTERACTION_COLUMNS)
 
 
 # -- statistics ----------------------------------------------------------------

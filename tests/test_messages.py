@@ -76,12 +76,12 @@ def test_schema_audit_codes(spark):
     assert got[4] == ["enum_processing_status"]
 
 
-def test_bronze_rerun_adds_nothing(spark, tmp_path):
+def test_bronze_rerun_adds_nothing(spark):
     root = data_path("odd")
-    first = articles.bronze_rows(spark, root)
-    first.write.parquet(str(tmp_path / "bronze"))
-    again = articles.append_new_articles(spark, str(tmp_path / "bronze"), articles.bronze_rows(spark, root))
-    assert again.count() == first.count()
+    wanted = {r["id"]: r for r in articles.bronze_rows(spark, root).select(*articles.BRONZE_COLUMNS).collect()}
+    for _ in range(2):
+        rows = articles.bronze_articles_load(spark, root).collect()
+        assert len(rows) == len(wanted) and {r["id"]: r for r in rows} == wanted
 
 
 def test_article_topic_round_trip(spark):

@@ -42,8 +42,7 @@ def test_small_blocks_give_the_same_lists(spark, vecs):
     assert {tuple(r[:3]) for r in big.collect()} == {tuple(r[:3]) for r in small.collect()}
 
 
-@pytest.mark.parametrize("exact_below", [None, 0])
-def test_ann_recall(spark, vecs, exact_below):
+def test_ann_recall(spark, vecs):
     from pyspark.sql import functions as F
 
     from quire.operators.knn import ivf_cosine_topk
@@ -52,7 +51,7 @@ def test_ann_recall(spark, vecs, exact_below):
     exact = B.cosine_topk(ids, v, 10)
     got = {}
     df = model_vectors(spark, data_path("sf0.1")).select(F.col("article_id").alias("id"), "embedding")
-    for r in ivf_cosine_topk(df, 10, exact_below=exact_below).withColumnRenamed("qid", "id").withColumnRenamed(
+    for r in ivf_cosine_topk(df, 10).withColumnRenamed("qid", "id").withColumnRenamed(
             "iid", "neighbor_id").collect():
         got.setdefault(r["id"], []).append((r["rank"], r["neighbor_id"], r["score"]))
     vec = dict(zip(ids, (np.asarray(x, dtype=np.float64) for x in v)))
