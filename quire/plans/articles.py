@@ -131,11 +131,13 @@ def bronze_articles_load(spark: SparkSession, root: str) -> DataFrame:
 
     The bronze table is kept between runs.  Only ids that it lacks are
     appended, so later resends change nothing and a rerun adds no row.
+    Returned are the articles of this run's input, stored now or before.
     """
     validated = validated_articles(spark, root).persist()
     rejected = validated.filter(~F.col("is_valid")).select("msg_id", "id", "reason", "published_at")
     append_new(spark, rejected, warehouse_table(root, "rejected_messages"), key="msg_id")
-    bronze = append_new(spark, bronze_from_validated(validated), warehouse_table(root, "bronze_articles"))
+    bronze = persist_and_read(spark, bronze_from_validated(validated), "bronze_articles")
+    append_new(spark, bronze, warehouse_table(root, "bronze_articles"))
     validated.unpersist()
     return bronze.select(*BRONZE_COLUMNS)
 

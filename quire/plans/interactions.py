@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quire.operators.maintenance import keep_first
 from quire.operators.quality import first_failure
 from quire.operators.recommend import ENGAGED_ACTIONS
-from quire.plans.common import append_new, table, warehouse_table
+from quire.plans.common import append_new, persist_and_read, table, warehouse_table
 from quire.session import run_dir
 
 INTERACTION_COLUMNS = (
@@ -77,15 +77,16 @@ def interaction_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     The table is kept between runs: an id that it or the quarantine already
     holds is not written again.  Range partitioning on (event_date, id) keeps
-    the files of a day few and balanced even on hot days.
+    the files of a day few and balanced even on hot days.  Returned are the
+    accepted events of this run's input, stored now or before.
     """
-    classified = classify_interactions(table(spark, root, "user_interactions"), table(spark, root, "user_accounts")).persist()
+    events = classify_interactions(table(spark, root, "user_interactions"), table(spark, root, "user_accounts"))
+    classified = persist_and_read(spark, events, "classified_interactions")
     accepted = classified.filter(F.col("reason").isNull()).select(*INTERACTION_COLUMNS)
-    stored = append_new(spark, accepted, warehouse_table(root, "interactions"), partition_by=["event_date"],
+    append_new(spark, accepted, warehouse_table(root, "interactions"), partition_by=["event_date"],
                         spread=["event_date", "id"])
     append_new(spark, classified.filter(F.col("reason").isNotNull()), warehouse_table(root, "rejected_interactions"))
-    classified.unpersist()
-    return stored.select(*INTERACTION_COLUMNS)
+    return accepted
 
 
 # -- statistics ----------------------------------------------------------------

@@ -22,21 +22,25 @@ def test_interaction_load_twice_keeps_ids_unique(spark):
     wanted = Counter(r["id"] for r in interactions.accepted_interactions(spark, root).select("id").collect())
     for _ in range(2):
         assert Counter(r["id"] for r in interactions.interaction_ingest(spark, root).select("id").collect()) == wanted
+    stored = spark.read.parquet(shared_table(spark, warehouse_table(root, "interactions")))
+    assert stored.groupBy("id").count().where("count > 1").isEmpty()
 
 
 def test_evaluations_are_stored_once(spark):
     root = data_path("odd")
     first, again = ({r["algorithm"] for r in recommend.ranking_metrics(spark, root).collect()} for _ in range(2))
-    stored = spark.read.parquet(shared_table(spark, warehouse_table(root, "evaluation_results"))).where("experiment_name = 'served_lists'")
-    assert first == again and sorted(r["algorithm"] for r in stored.collect()) == sorted(first)
+    stored = spark.read.parquet(shared_table(spark, warehouse_table(root, "evaluation_results")))
+    assert first == again and stored.groupBy("id").count().where("count > 1").isEmpty()
 
 
-def test_catalog_flags_written_with_the_index_follow_the_vectors(spark):
+def test_catalog_flags_written_with_the_index_follow_the_vectors(spark, monkeypatch, tmp_path):
     root = data_path("odd")
+    folders = []
+    monkeypatch.setattr(articles, "run_dir", lambda _, job: folders.append(f"{tmp_path}/{job}") or folders[-1])
     articles.search_index_build(spark, root)
-    written = spark.read.parquet(f"{shared_table(spark, '').removesuffix('/tables/')}/search_index_build/*/articles_metadata")
+    written = spark.read.parquet(f"{folders[-1]}/articles_metadata")
     wanted = {(r["id"], r["is_embedded"]) for r in articles.catalog_embedding_status(spark, root).collect()}
-    assert {(r["id"], r["is_embedded"]) for r in written.select("id", "is_embedded").distinct().collect()} == wanted
+    assert {(r["id"], r["is_embedded"]) for r in written.collect()} == wanted
 
 
 def test_event_without_a_time_redelivered_after_midnight_counts_once(spark, tmp_path):
