@@ -13,22 +13,3 @@ def usable_vector(embedding: Column, dims: Column) -> Column:
         & (F.size(embedding) == dims)
         & F.coalesce(F.exists(embedding, lambda x: x != 0), F.lit(False))
     )
-
-
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two equal-length arrays, summed in double."""
-    return F.aggregate(
-        F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-        F.lit(0.0).cast("double"),
-        lambda acc, v: acc + v,
-    )
-
-
-def norm(a: Column) -> Column:
-    """Euclidean norm in double."""
-    return F.sqrt(dot(a, a))
-
-
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine similarity in double precision."""
-    return dot(a, b) / (norm(a) * norm(b))
