@@ -40,14 +40,18 @@ def clean_text(col: Column) -> Column:
     return F.regexp_replace(collapsed, CONTROL, "")
 
 
-def words(col: Column, pattern: str = WORD) -> Column:
-    """Maximal runs of ``pattern``, each character in simple lower case, as an array (empty for NULL).
+def simple_lower(col: Column) -> Column:
+    """Each character in simple lower case, which maps one character to one.
 
-    Simple lower case maps one character to one.  ``lower`` differs for two
-    letters: it splits a dotted capital I and gives a final sigma its own form.
+    ``lower`` differs for two letters: it splits a dotted capital I and gives a
+    final sigma its own form.
     """
-    single = F.translate(F.coalesce(col, F.lit("")), "Σİ", "σi")
-    return F.regexp_extract_all(F.lower(single), F.lit(pattern), 0)
+    return F.lower(F.translate(col, "Σİ", "σi"))
+
+
+def words(col: Column, pattern: str = WORD) -> Column:
+    """Maximal runs of ``pattern`` in simple lower case, as an array (empty for NULL)."""
+    return F.regexp_extract_all(simple_lower(F.coalesce(col, F.lit(""))), F.lit(pattern), 0)
 
 
 def remove_bracket_tags(col: Column) -> Column:

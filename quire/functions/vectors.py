@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,17 @@ def usable_vector(embedding: Column, dims: Column) -> Column:
         & (F.size(embedding) == dims)
         & F.coalesce(F.exists(embedding, lambda x: x != 0), F.lit(False))
     )
+
+
+def hashed_vectors(weights: DataFrame, dims: int) -> DataFrame:
+    """(id, vector) from the rows ``(id, term, weight)`` by signed feature hashing.
+
+    Each term adds its weight to one of ``dims`` components, with a sign that
+    also follows from its hash, so that terms which share one cancel on average.
+    """
+    h = F.xxhash64("term")
+    sign = F.when(F.pmod(F.shiftright(h, 32), F.lit(2)) == 0, 1.0).otherwise(-1.0)
+    sums = weights.groupBy("id", F.pmod(h, F.lit(dims)).cast("int").alias("b")).agg(F.sum(sign * F.col("weight")).alias("x"))
+    dense = sums.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("b", "x"))).alias("m"))
+    return dense.select("id", F.transform(
+        F.sequence(F.lit(0), F.lit(dims - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0))).alias("vector"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 def derived_uuid(*cols: str) -> Column:
     """A UUID-shaped id computed from the given columns (stable across retries)."""
-    h = F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]), 256)
+    h = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(cols)])), 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
@@ -27,7 +27,8 @@ def _defaults(now: Column) -> dict[str, dict[str, tuple[Column | None, T.DataTyp
         "users": {"id": (None, T.StringType()), "domaines": (empty, T.ArrayType(T.StringType())),
                   "is_active": (F.lit(True), T.BooleanType()), "created_at": (now, T.TimestampType()),
                   "updated_at": (now, T.TimestampType())},
-        "interactions": {"id": (None, T.StringType()), "timestamp": (now, T.TimestampType())},
+        "interactions": {"id": (None, T.StringType()), "duration_seconds": (F.lit(0), T.IntegerType()),
+                         "timestamp": (now, T.TimestampType())},
         "recommendation_logs": {"id": (None, T.StringType()), "results_ids": (empty, T.ArrayType(T.StringType())),
                                 "results_count": (F.lit(0), T.IntegerType()), "timestamp": (now, T.TimestampType())},
         "articles_metadata": {"citations_count": (F.lit(0), T.IntegerType()),

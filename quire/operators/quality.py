@@ -105,6 +105,19 @@ def schema_audit(messages: DataFrame) -> DataFrame:
     return base.select("msg_id", warnings.alias("warnings"))
 
 
+def document_audit(documents: DataFrame, collection: str, key: str, declared: dict[str, str]) -> DataFrame:
+    """Per document, the declared fields whose value the collection's schema forbids.
+
+    A NULL column is stored as an explicit null, which no declared type
+    allows.  Fields that aren't declared, or that the documents lack, are fine.
+    """
+    types = dict(documents.dtypes)
+    wrong = [F.when(F.lit(types[name].split("<")[0] != kind) | F.col(name).isNull(), F.lit(f"type_{name}"))
+             for name, kind in sorted(declared.items()) if name in types]
+    return documents.select(F.lit(collection).alias("collection"), F.col(key).alias("doc_id"),
+                            F.array_compact(F.array(*wrong)).alias("warnings"))
+
+
 def _violations(df: DataFrame, table: str, key: str, rules: list[tuple[Column, str]]) -> DataFrame:
     labels = [F.when(cond, F.lit(rule)) for cond, rule in rules]
     return df.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quire.operators.defaults import column_defaults
 from quire.operators.maintenance import keep_first
 from quire.operators.quality import first_failure
 from quire.operators.recommend import ENGAGED_ACTIONS
@@ -34,9 +35,18 @@ def classify_interactions(interactions: DataFrame, accounts: DataFrame) -> DataF
     skew handling, and the account side is broadcast when its measured size
     allows.
     """
-    first = keep_first(interactions, ["id"], ["ingested_at"])
+    checked = with_rejection(keep_first(interactions, ["id"], ["ingested_at"]), accounts)
+    event_time = F.coalesce(F.col("timestamp"), F.col("ingested_at"))
+    optional = [c for c in ("duration_seconds", "recommended_by") if c in interactions.columns]
+    return checked.select(
+        "id", "user_id", "article_id", "action_type", "rating", *optional,
+        event_time.alias("event_time"), F.to_date(event_time).alias("event_date"), "ingested_at", "reason",
+    )
+
+
+def with_rejection(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Events with the ``reason`` why the interaction table refuses them, NULL if it doesn't."""
     known = accounts.select(F.col("id").alias("user_id"), F.lit(True).alias("_has_account"))
-    joined = first.join(known, "user_id", "left")
     reason = first_failure([
         (F.col("_has_account").isNull(), "orphan_user"),
         (F.col("user_id").isNull() | F.col("article_id").isNull() | F.col("action_type").isNull(),
@@ -44,13 +54,7 @@ def classify_interactions(interactions: DataFrame, accounts: DataFrame) -> DataF
         ((F.length("action_type") > 50) | (F.length("article_id") > 255), "too_long"),
         (F.col("rating").isNotNull() & ~F.col("rating").between(1, 5), "rating_range"),
     ])
-    event_time = F.coalesce(F.col("timestamp"), F.col("ingested_at"))
-    optional = [c for c in ("duration_seconds", "recommended_by") if c in interactions.columns]
-    return joined.select(
-        "id", "user_id", "article_id", "action_type", "rating", *optional,
-        event_time.alias("event_time"), F.to_date(event_time).alias("event_date"),
-        "ingested_at", reason.alias("reason"),
-    )
+    return events.join(known, "user_id", "left").select(*events.columns, reason.alias("reason"))
 
 
 def accepted_interactions(spark: SparkSession, root: str, extra: tuple[str, ...] | None = None) -> DataFrame:
@@ -177,6 +181,68 @@ def interaction_topic_publish(spark: SparkSession, root: str, sink_format: str =
     return spark.read.format(sink_format).load(path).select("key", "value")
 
 
+TOPIC_FIELDS = ("user_id string, article_id string, action_type string, rating double, duration_seconds int, "
+                "recommended_by string, timestamp string")
+
+
+def decoded_interactions(messages: DataFrame) -> DataFrame:
+    """Events of topic messages: declared defaults filled in, equal events once, an id from the event's values."""
+    now = F.current_timestamp()
+    fields = messages.select(F.from_json("value", TOPIC_FIELDS).alias("e")).select("e.*").withColumn(
+        "timestamp", F.try_to_timestamp("timestamp"))
+    return column_defaults(column_defaults(fields, "interactions", now).drop("id").distinct(), "interactions", now)
+
+
+def interaction_topic_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the interaction topic into a table kept between runs, with a quarantine beside it.
+
+    Messages carry no id.  It is derived from the event's values, so neither
+    redelivered messages nor a rerun add a row.  Returned are the accepted
+    events of this run's messages.
+    """
+    messages = interaction_topic_messages(table(spark, root, "user_interactions"))
+    readable = F.coalesce(F.startswith(F.schema_of_variant(F.try_parse_json("value")), F.lit("OBJECT")), F.lit(False))
+    events = with_rejection(decoded_interactions(messages.filter(readable)), table(spark, root, "user_accounts"))
+    events = persist_and_read(spark, events, "interaction_topic_load")
+    accepted = events.filter(F.col("reason").isNull()).select(
+        "id", "user_id", "article_id", "action_type", "rating", "duration_seconds", "recommended_by", "timestamp")
+    refused = events.filter(F.col("reason").isNotNull()).select(
+        "id", F.to_json(F.struct(*accepted.columns[1:])).alias("value"), "reason")
+    unreadable = messages.filter(~readable).select(
+        F.sha2("value", 256).alias("id"), "value", F.lit("undecodable").alias("reason")).distinct()
+    append_new(spark, accepted, warehouse_table(root, "topic_interactions"))
+    append_new(spark, refused.unionByName(unreadable), warehouse_table(root, "rejected_topic_interactions"))
+    return accepted
+
+
+def served_list_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """The served list that last showed a reader the article they acted on, beside the recommender claimed.
+
+    Events and lists of one reader and article are put in order of time and
+    each event takes the last list before it, so the work stays linear where
+    joining every event with every earlier list would not.
+    """
+    lists = table(spark, root, "recommendation_logs").filter(
+        F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    shown = lists.select(
+        "user_id", F.explode(F.array_distinct("results_ids")).alias("article_id"), F.col("timestamp").alias("at"),
+        F.col("id").alias("list_id"), "algorithm", "results_ids",
+    ).filter(F.col("article_id").isNotNull()).select(
+        "user_id", "article_id", "at",
+        F.struct("list_id", "algorithm", F.array_position("results_ids", F.col("article_id")).cast("int").alias("position"))
+        .alias("list"))
+    events = accepted_interactions(spark, root, extra=("recommended_by",)).select(
+        "user_id", "article_id", F.col("event_time").alias("at"), "id", F.col("recommended_by").alias("claimed"))
+    # At one instant events come first: a list serves only what happens after it.
+    order = Window.partitionBy("user_id", "article_id").orderBy(
+        "at", F.col("list").isNotNull(), "list.list_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    traced = events.unionByName(shown, allowMissingColumns=True).withColumn(
+        "last", F.last("list", ignorenulls=True).over(order)).filter(F.col("id").isNotNull())
+    return traced.filter(F.col("last").isNotNull() | F.col("claimed").isNotNull()).select(
+        "id", "user_id", "article_id", "last.list_id", "last.algorithm", "last.position", "claimed",
+        F.coalesce(F.col("claimed") == F.col("last.algorithm"), F.lit(False)).alias("agrees"))
+
+
 # -- the same results stated in SQL (DuckDB, tables registered as views under their names) --
 
 ACCEPTED_INTERACTIONS_SQL = """
@@ -240,3 +306,28 @@ SELECT CAST(NULL AS VARCHAR) AS key,
                                                    '%Y-%m-%dT%H:%M:%S.%f'))) AS value
 FROM user_interactions
 """
+
+INTERACTION_TOPIC_LOAD_SQL = """
+WITH events AS (
+    SELECT DISTINCT user_id, article_id, action_type, rating, coalesce(duration_seconds, 0) AS duration_seconds,
+           recommended_by, coalesce("timestamp", ingested_at) AS "timestamp"
+    FROM user_interactions
+)
+SELECT e.* FROM events e
+WHERE user_id IN (SELECT id FROM user_accounts) AND length(article_id) <= 255 AND length(action_type) <= 50
+  AND (rating IS NULL OR rating BETWEEN 1 AND 5)
+"""
+
+SERVED_LIST_ATTRIBUTION_SQL = f"""
+WITH accepted AS ({ACCEPTED_INTERACTIONS_SQL}),
+served AS (
+    SELECT i.id, l.id AS list_id, l.algorithm, list_position(l.results_ids, i.article_id) AS position,
+           row_number() OVER (PARTITION BY i.id ORDER BY l."timestamp" DESC, l.id DESC) AS latest
+    FROM accepted i JOIN recommendation_logs l
+      ON l.user_id = i.user_id AND l."timestamp" < i.event_time AND list_contains(l.results_ids, i.article_id)
+)
+SELECT i.id, i.user_id, i.article_id, s.list_id, s.algorithm, CAST(s.position AS INTEGER) AS position,
+       i.recommended_by AS claimed, coalesce(i.recommended_by = s.algorithm, false) AS agrees
+FROM accepted i LEFT JOIN (SELECT * FROM served WHERE latest = 1) s ON s.id = i.id
+WHERE s.list_id IS NOT NULL OR i.recommended_by IS NOT NULL
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import WORD, words
+from quire.functions.vectors import hashed_vectors
 from quire.operators.knn import block_cosine_topk, ivf_cosine_topk
 from quire.plans.articles import model_vectors, silver_rows
 from quire.plans.common import DEFAULT_MODEL, DEFAULT_NOW, ts_lit
@@ -56,14 +57,8 @@ def hashing_encoder(dims: int = 64) -> Callable[[DataFrame, str], DataFrame]:
     sign, summed per (article, bucket), and assembled into a dense vector.
     """
     def encode(df: DataFrame, text_col: str) -> DataFrame:
-        toks = df.select("id", F.explode(words(F.col(text_col), WORD)).alias("w"))
-        h = F.xxhash64("w")
-        hashed = toks.select("id", F.pmod(h, F.lit(dims)).cast("int").alias("b"),
-                             F.when(F.pmod(F.shiftright(h, 32), F.lit(2)) == 0, 1.0).otherwise(-1.0).alias("s"))
-        sums = hashed.groupBy("id", "b").agg(F.sum("s").alias("x"))
-        dense = sums.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("b", "x"))).alias("m")).select(
-            "id", F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
-                              lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0))).alias("v"))
+        toks = df.select("id", F.explode(words(F.col(text_col), WORD)).alias("term"), F.lit(1.0).alias("weight"))
+        dense = hashed_vectors(toks, dims).toDF("id", "v")
         norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
         out = dense.select("id", F.transform("v", lambda x: F.when(norm > 0, x / norm).otherwise(0.0)).cast(
             "array<float>").alias("embedding"))
