@@ -111,7 +111,7 @@ class _Writer:
         self.out.close()
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 1, per_file: int = 8 << 20) -> tuple[DataFrame, DataFrame]:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 1, per_file: int = 32 << 20) -> tuple[DataFrame, DataFrame]:
     """Encode ``docs(doc_id, text)`` and write the ids in ascending ``doc_id`` order.
 
     A file is an Arrow IPC file of record batches with two fixed-size lists of
