@@ -45,7 +45,7 @@ PATTERNS = {
 }
 _FIND = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 # A character that every match of a kind has.
-_NEEDS = {"email": "@", "ip": ".", "phone": "-", "ssn": "-", "secret": ""}
+_NEEDS = {"email": "@", "ip": ".", "ssn": "-"}
 _DIGIT = re.compile(r"\d")
 
 
