@@ -36,7 +36,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w+-](?:[\w.+-]{0,62}[\w+-])?@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "secret": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36})\b"
-              r"|(?<=[Pp]assword=)[^\s\"']{6,}|(?<=[Tt]oken = \")[^\"\s]{12,}(?=\")|(?<=[Tt]oken=)[^\s\"']{12,}",
+              r"|(?<=(?i:password)=)[^\s\"']{6,}|(?<=(?i:token) = \")[^\"\s]{12,}(?=\")|(?<=(?i:token)=)[^\s\"']{12,}",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -97,6 +97,8 @@ def _same_shape(text: str, draw: _Draws) -> str:
     pick = {"0": "0123456789", "a": "abcdefghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
     if re.fullmatch("(?=.*[a-f])[0-9a-f]{12,}", text):
         pick = dict.fromkeys("0a", "0123456789abcdef")
+    elif re.fullmatch("(?=.*[A-F])[0-9A-F]{12,}", text):
+        pick = dict.fromkeys("0A", "0123456789ABCDEF")
     kinds = ("0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "" for c in text)
     return "".join(pick[k][draw.below(len(pick[k]))] if k else c for c, k in zip(text, kinds))
 
