@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,16 @@ _NEEDS = {"email": "@", "ip": ".", "ssn": "-"}
 _DIGIT = re.compile(r"\d")
 
 
+def _matches(kind: str, text: str) -> Iterator[re.Match]:
+    """All matches of a kind; card numbers only with a valid check digit."""
+    at = 0
+    while m := _FIND[kind].search(text, at):
+        valid = kind != "card" or _checksum(_canonical(kind, m[0])) == 0
+        at = m.end() if valid else m.start() + 1  # a card may begin inside other digits
+        if valid:
+            yield m
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and written form of all entities, in order and without overlap.
 
@@ -57,10 +68,10 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     """
     found: list[tuple[int, int, str, str]] = []
     digits = bool(_DIGIT.search(text))
-    for kind, pattern in _FIND.items():
+    for kind in PATTERNS:
         if kind != "person" and (not digits and kind not in ("email", "secret") or _NEEDS.get(kind, "") not in text):
             continue
-        for m in pattern.finditer(text):
+        for m in _matches(kind, text):
             group = "name" if kind == "person" else 0
             a, b = m.span(group)
             if not any(a < y and x < b for x, y, _, _ in found):
@@ -118,7 +129,7 @@ def surrogate(kind: str, canonical: str, key: str, attempt: int = 0) -> str:
         return ".".join(str(1 + draw.below(254)) for _ in range(4))
     if kind == "card":
         new = canonical[0] + _same_shape(canonical[1:], draw)
-        return new[:-1] + str(-_checksum(new[:-1] + "0") % 10) if _checksum(canonical) == 0 else new
+        return new[:-1] + str(-_checksum(new[:-1] + "0") % 10)
     if kind == "phone":
         keep = max(0, len(canonical) - 10)
         return canonical[:keep] + _same_shape(canonical[keep:], draw)
@@ -173,7 +184,7 @@ def later_attempts(known: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text`` with surrogates and append ``replaced``, the number of them.
 
-    E-mail addresses, phone, card and social security numbers, IPv4 addresses,
+    E-mail addresses, phone, valid card and social security numbers, IPv4 addresses,
     credentials, and names after a form of address are replaced.  A surrogate
     has the kind and format of what it replaces, a name also its gender and
     script.  It depends on ``key`` and the entity, so one entity has the same
