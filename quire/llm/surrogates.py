@@ -19,14 +19,14 @@ TITLES = {
     ("f", "cyrillic"): ["госпожа", "Госпожа"],
     ("m", "cyrillic"): ["господин", "Господин"],
 }
-# Given names for surrogates.
-GIVEN = {
-    ("f", "latin"): ["Ada", "Carla", "Elena", "Hanna", "Irene", "Julia", "Laura", "Marta", "Nora", "Sofia"],
-    ("m", "latin"): ["Adam", "Bruno", "David", "Emil", "Hugo", "Jonas", "Lukas", "Martin", "Oskar", "Simon"],
-    ("f", "cyrillic"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
-    ("m", "cyrillic"): ["Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"],
+# Endings of surrogate given names; no ending of one gender can be taken for one of the other.
+ENDINGS = {
+    ("f", "latin"): ["a", "ea", "ella", "ia", "ina"],
+    ("m", "latin"): ["bert", "ian", "in", "o", "us"],
+    ("f", "cyrillic"): ["а", "ия", "ина"],
+    ("m", "cyrillic"): ["ан", "ий", "ислав"],
 }
-# Syllables for surrogate family names.
+# Syllables for surrogate names.
 SYLLABLES = {
     "latin": ["ba", "den", "fel", "gar", "hol", "ker", "lin", "mar", "nor", "pel", "ros", "sten", "tal", "ver", "win", "zan"],
     "cyrillic": ["ба", "вер", "гор", "дан", "зор", "кал", "лен", "мир", "нов", "пол", "рад", "сев", "тар", "фед", "хол", "яр"],
@@ -45,6 +45,7 @@ PATTERNS = {
     "person": rf"\b(?P<title>{'|'.join(sorted(_TITLE, key=len, reverse=True))})\.? (?P<name>{_NAME}(?: {_NAME})?)(?!\w)",
 }
 _FIND = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+_CAPITALISED = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 # A character that every match of a kind has.
 _NEEDS = {"email": "@", "ip": ".", "ssn": "-"}
 _DIGIT = re.compile(r"\d")
@@ -60,23 +61,70 @@ def _matches(kind: str, text: str) -> Iterator[re.Match]:
             yield m
 
 
+def _name_parts(text: str) -> dict[str, str]:
+    """The names after a form of address, whole and in parts, and the kind of each part.
+
+    A lone word is a family name.  Of two words the first is a given name,
+    unless the text also has it alone after a form of address.
+    """
+    titled = [(m["name"].split(" "), *_TITLE[m["title"]]) for m in _matches("person", text)]
+    alone = {words[0] for words, _, _ in titled if len(words) == 1}
+    kinds = {}
+    for words, _, script in titled:
+        kinds[words[-1]] = f"family {script}"
+    for words, gender, script in titled:
+        if len(words) == 2:
+            given = f"family {script}" if words[0] in alone else f"given {gender} {script}"
+            kinds.setdefault(words[0], given)
+            kinds.setdefault(" ".join(words), f"{given}, family {script}")
+    return kinds
+
+
+def _people(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """All mentions of names that stand after a form of address somewhere in the text."""
+    kinds = _name_parts(text)
+    if not kinds:
+        return
+    words = []
+    for m in _CAPITALISED.finditer(text):
+        if m[0] in kinds or "-" not in m[0]:
+            words.append((*m.span(), m[0]))
+        else:  # a double name may hold a known one
+            middle = m.start() + m[0].index("-")
+            words += [(m.start(), middle, text[m.start():middle]), (middle + 1, m.end(), text[middle + 1:m.end()])]
+    done = 0
+    for (a, b, word), (_, end, _) in zip(words, [*words[1:], (0, 0, "")]):
+        if a < done:
+            continue
+        if text[a:end] in kinds:
+            b, word = end, text[a:end]
+        if word in kinds:
+            done = b
+            yield a, b, kinds[word], word
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and written form of all entities, in order and without overlap.
 
     Where two kinds overlap, the one listed first in ``PATTERNS`` wins.  The
-    kind of a person ends in gender and script.
+    kind of a name lists the kinds of its parts.
     """
     found: list[tuple[int, int, str, str]] = []
     digits = bool(_DIGIT.search(text))
     for kind in PATTERNS:
-        if kind != "person" and (not digits and kind not in ("email", "secret") or _NEEDS.get(kind, "") not in text):
+        if kind == "person" or not digits and kind not in ("email", "secret") or _NEEDS.get(kind, "") not in text:
             continue
         for m in _matches(kind, text):
-            group = "name" if kind == "person" else 0
-            a, b = m.span(group)
+            a, b = m.span()
             if not any(a < y and x < b for x, y, _, _ in found):
-                found.append((a, b, f"person {' '.join(_TITLE[m['title']])}" if kind == "person" else kind, m[group]))
-    return sorted(found)
+                found.append((a, b, kind, m[0]))
+    people = [(a, b, kind, name) for a, b, kind, name in _people(text) if not any(a < y and x < b for x, y, _, _ in found)]
+    return sorted(found + people)
+
+
+def _parts(kind: str, written: str) -> list[tuple[str, str]]:
+    """Kind and canonical form of what gets a surrogate of its own: each part of a name, else the entity."""
+    return [(kind, _canonical(kind, written))] if kind in PATTERNS else list(zip(kind.split(", "), written.split(" ")))
 
 
 def _canonical(kind: str, written: str) -> str:
@@ -136,12 +184,12 @@ def surrogate(kind: str, canonical: str, key: str, attempt: int = 0) -> str:
     if kind == "secret":
         keep = 4 if re.match("AKIA|gh[pousr]_", canonical) else 0
         return canonical[:keep] + _same_shape(canonical[keep:], draw)
-    if kind.startswith("person"):
-        _, gender, script = kind.split(" ")
-        parts = SYLLABLES[script]
-        family = "".join(parts[draw.below(len(parts))] for _ in range(2 + attempt + draw.below(2))).capitalize()
-        given = GIVEN[gender, script]
-        return f"{given[draw.below(len(given))]} {family}" if " " in canonical else family
+    if kind.startswith(("given", "family")):
+        _, *gender, script = kind.split(" ")
+        syllables = SYLLABLES[script]
+        stem = "".join(syllables[draw.below(len(syllables))] for _ in range(2 - len(gender) + attempt + draw.below(2)))
+        endings = ENDINGS[gender[0], script] if gender else [""]
+        return (stem + endings[draw.below(len(endings))]).capitalize()
     return _same_shape(canonical, draw)
 
 
@@ -185,9 +233,11 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text`` with surrogates and append ``replaced``, the number of them.
 
     E-mail addresses, phone, valid card and social security numbers, IPv4 addresses,
-    credentials, and names after a form of address are replaced.  A surrogate
-    has the kind and format of what it replaces, a name also its gender and
-    script.  It depends on ``key`` and the entity, so one entity has the same
+    credentials, and names are replaced.  Names are those after a form of
+    address, wherever else the text mentions them or a part of them.  A surrogate
+    has the kind and format of what it replaces, a given name also its gender,
+    and a name its script.  Given and family names have surrogates of their own.
+    It depends on ``key`` and the entity, so one entity has the same
     surrogate in every document, and two never share one.  All other characters
     stay.  Null texts stay null.  A column named ``replaced`` is overwritten.
 
@@ -199,7 +249,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     def spot():
         def columns(batch):
-            return [[[{"kind": k, "canonical": c} for k, c in dict.fromkeys((k, _canonical(k, w)) for _, _, k, w in entities(t.decode()))] for t in utf8(batch, "text")]]
+            return [[[{"kind": k, "canonical": c} for k, c in dict.fromkeys(p for _, _, k, w in entities(t.decode()) for p in _parts(k, w))] for t in utf8(batch, "text")]]
 
         return columns
 
@@ -217,8 +267,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
                 parts, at = [], 0
                 spans = entities(text)
                 for a, b, kind, written in spans:
-                    own = _canonical(kind, written)
-                    parts += [text[at:a], _written(kind, written, surrogate(kind, own, key, attempts[kind, own]))]
+                    new = " ".join(surrogate(k, c, key, attempts[k, c]) for k, c in _parts(kind, written))
+                    parts += [text[at:a], _written(kind, written, new)]
                     at = b
                 texts.append("".join([*parts, text[at:]]) if known else None)
                 counts.append(len(spans))
