@@ -140,7 +140,7 @@ def _count_shingles(docs: DataFrame, index: WindowIndex) -> dict[int, np.ndarray
     return totals
 
 
-def mark_contamination(docs: DataFrame, items: DataFrame, size: int = 10, block: int = 50_000) -> DataFrame:
+def mark_contamination(docs: DataFrame, items: DataFrame, size: int = 10, block: int = 50_000, share: float = 0) -> DataFrame:
     """Append what each document shares with benchmark ``items(item_id, text)``.
 
     ``n_words``: words of the text; ``hits``: the runs of words, as starts and
@@ -148,7 +148,8 @@ def mark_contamination(docs: DataFrame, items: DataFrame, size: int = 10, block:
     words of an item or of the whole of a shorter one; ``items``: the ids of
     those items, sorted.  Texts that are null or without words have no hits, and
     such items no windows; an item without an id marks words but isn't listed.
-    Columns that already have these names are replaced.
+    Columns that already have these names are replaced.  An item of fewer than
+    ``size`` words counts only in texts of which it makes up at least ``share``.
 
     Each window is looked up by its rarest shingle over all documents, and only
     where the text is long enough around it; every candidate is then compared
@@ -168,11 +169,22 @@ def mark_contamination(docs: DataFrame, items: DataFrame, size: int = 10, block:
         index.order(_count_shingles(docs, index))
         out = with_arrow_columns(out.withColumnsRenamed({"hits": "_hits", "items": "_items"}),
                                  "hits array<struct<start:int,end:int>>, items array<string>",
-                                 _marker(docs.sparkSession.sparkContext.broadcast(index))).drop("_hits", "_items")
+                                 _marker(docs.sparkSession.sparkContext.broadcast(index), size, share)).drop("_hits", "_items")
     return out
 
 
-def _marker(shared):
+def _counting(starts: np.ndarray, found: np.ndarray, lengths: np.ndarray, size: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences of windows of ``size`` words, and of shorter ones that cover ``least`` words in all."""
+    order = np.lexsort((starts, found))
+    starts, found = starts[order], found[order]
+    gaps = np.where(np.diff(found, append=-1) == 0, np.diff(starts, append=0), size)
+    _, window = np.unique(found, return_inverse=True)
+    covered = np.bincount(window, np.minimum(gaps, lengths[found]))[window]
+    use = (lengths[found] >= size) | (covered >= least)
+    return starts[use], found[use]
+
+
+def _marker(shared, size: int, share: float):
     def start():
         index = shared.value
 
@@ -181,6 +193,8 @@ def _marker(shared):
             for text, spans, known in zip(utf8(batch, "text"), batch.column("_hits").to_pylist(), batch.column("_items").to_pylist()):
                 numbers = index.numbers(text)
                 starts, found = index.find(numbers)
+                if share and len(found):
+                    starts, found = _counting(starts, found, index.lengths, size, share * len(numbers))
                 if len(found):
                     edge = np.zeros(len(numbers) + 1, np.int64)
                     np.add.at(edge, starts, 1)
@@ -201,6 +215,10 @@ def _marker(shared):
     return start
 
 
-def keep_uncontaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """Drop every document that holds a passage of a benchmark item."""
-    return mark_contamination(docs, items, size).where(F.size("hits") == 0).select(*docs.columns)
+def keep_uncontaminated(docs: DataFrame, items: DataFrame, size: int = 10, share: float = 0.5) -> DataFrame:
+    """Drop every document that holds a passage of a benchmark item.
+
+    An item of fewer than ``size`` words may be a common phrase, so it counts
+    only if it makes up at least ``share`` of the document's words.
+    """
+    return mark_contamination(docs, items, size, share=share).where(F.size("hits") == 0).select(*docs.columns)

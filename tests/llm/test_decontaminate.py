@@ -41,6 +41,13 @@ def test_marks_every_occurrence_of_every_window(table):
     assert kept.columns == ["doc_id", "text", "items", "hits"] and {70, 71, 72} <= {r.doc_id for r in kept.collect()}
 
 
+def test_short_items_drop_only_documents_they_make_up(table):
+    items = table([("1", "of the"), ("2", "a a"), ("3", "one two three four five six")], "item_id string, text string")
+    texts = ["the end of the long story", "Of the, of the!", "a a a b b b b", "a a a b b b", "so one two three four five and then much more text", ""]
+    docs = table([(i, t, "x", "x") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in decontaminate.keep_uncontaminated(docs, items, 5).collect()} == {0, 2, 5}
+
+
 def test_empty_tables(table):
     none = table([], "item_id string, text string")
     assert decontaminate.mark_contamination(table([], SCHEMA), none).collect() == []
