@@ -25,14 +25,15 @@ def _member(fields: dict[str, str | None], block: bytes) -> bytes:
     return packer.compress(f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def _record_id(page: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=(1 << 127) | (page & ((1 << 64) - 1)))}>"
+def _record_id(page: int | None) -> str:
+    """An id that tells the page, or a random one for a page without an id."""
+    return f"<urn:uuid:{uuid.uuid4() if page is None else uuid.UUID(int=(1 << 127) | (page & ((1 << 64) - 1)))}>"
 
 
 def page_of(record_id: str) -> Column:
-    """The page id in a column of record ids of this module's writer; null stays null."""
-    digits = F.regexp_replace(F.regexp_extract(record_id, r"([0-9a-f]{4}-[0-9a-f]{12})>$", 1), "-", "")
-    return F.when(F.col(record_id).isNotNull(), F.conv(digits, 16, -10).cast("long"))
+    """The page id in a column of record ids of this module's writer; null for a page without one, and null stays null."""
+    digits = F.regexp_replace(F.regexp_extract(record_id, r":80000000-0000-0000-([0-9a-f]{4}-[0-9a-f]{12})>$", 1), "-", "")
+    return F.when(digits != "", F.conv(digits, 16, -10).cast("long"))
 
 
 def write_archives(pages: DataFrame, folder: str, least: int = 1000) -> DataFrame:
@@ -42,14 +43,13 @@ def write_archives(pages: DataFrame, folder: str, least: int = 1000) -> DataFram
     out.  Of pages with equal payloads of ``least`` bytes or more the one with
     the largest ``page_id`` is stored as a response, the others as revisits of
     it without the payload.  Rows that repeat that largest id are all
-    responses.  Rows without an id are left out, since nothing could refer to
-    them.
+    responses, and so are rows without an id.
 
     Only payload digests are grouped, and only digests that repeat are joined
     back.  Files get fresh names and count only once the returned table holds
     them, so a task may be run again.
     """
-    keyed = pages.where("page_id IS NOT NULL").select(
+    keyed = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("sha1", F.sha1("payload"))
     long_ = keyed.where(F.length("payload") >= least)
     first = stored(long_.groupBy("sha1").agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n"), "copies")

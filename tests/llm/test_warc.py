@@ -19,10 +19,9 @@ def test_pages_come_back_from_archives(table, spark, tmp_path):
         warc.page_of("record_id").alias("id"), "record_type", warc.page_of("refers_to").alias("to"), "payload_bytes", "payload_digest").collect())
     expected = Counter()
     for i, _, html, _ in rows:
-        if i is not None:
-            data = (html or "").encode()
-            copy = html == body and i != 2
-            expected[i, "revisit" if copy else "response", 2 if copy else None, len(data), hashlib.sha1(data).hexdigest()] += 1
+        data = (html or "").encode()
+        copy = html == body and i not in (2, None)
+        expected[i, "revisit" if copy else "response", 2 if copy else None, len(data), hashlib.sha1(data).hexdigest()] += 1
     assert pages(1 << 20) == expected
     assert pages(700) == expected  # ranges that begin and end inside records
 
