@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -64,20 +64,45 @@ def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def _row_key() -> dict[str, Column]:
+    return {"_id": F.coalesce("doc_id", F.lit(-(1 << 63))), "_hash": F.xxhash64(F.coalesce("text", F.lit("")))}
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Append ``_id`` and ``_hash``, never null, which tell apart rows that share a ``doc_id``.
 
     Only rows that agree in id and text share a key.
     """
-    return docs.withColumns({
-        "_id": F.coalesce("doc_id", F.lit(-(1 << 63))),
-        "_hash": F.xxhash64(F.coalesce("text", F.lit(""))),
-    })
+    return docs.withColumns(_row_key())
+
+
+def rows_of(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose row key is among ``keys``, all columns as they were.
+
+    With ``once``, one row of each key.
+    """
+    whole = docs.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in _row_key().items()))
+    found = whole.join(keys, ROW_KEY, "left_semi")
+    return (found.dropDuplicates(ROW_KEY) if once else found).select("row.*")
 
 
 ROW_KEY = ["_id", "_hash"]
 
 
+def numbered(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
+    """Append ``name``: each row's place, from 0, when all rows are in ``order``.
+
+    Rows are sorted in ranges, each by its own task; only the sizes of the
+    ranges are added up in one place.
+    """
+    place = F.monotonically_increasing_id()  # the range's number above 33 bits for the row inside
+    ranges = stored(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, place), "ranges")
+    ranges = ranges.withColumns({"_range": F.shiftright(name, 33), name: F.col(name).bitwiseAND((1 << 33) - 1)})
+    before = F.sum("count").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = ranges.groupBy("_range").count().select("_range", F.coalesce(before, F.lit(0)).alias("_start"))
+    return ranges.join(starts, "_range").withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start")
+
+
 def labelled_sample(rows: DataFrame, label: str, per_label: int, max_labels: int, key: list[str]) -> DataFrame:
     """About ``per_label`` rows of each of the ``max_labels`` most frequent labels.
 

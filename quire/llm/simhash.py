@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.common import ROW_KEY, stored, utf8, with_arrow_columns, with_row_key
+from quire.llm.common import ROW_KEY, rows_of, stored, utf8, with_arrow_columns, with_row_key
 from quire.llm.components import connected_components
 
 SEED = 42
@@ -191,7 +191,7 @@ def keep_one_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataF
     """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)).alias("first")
     kept = _grouped(docs, shingle, max_bits).groupBy("root").agg(first).select("first._id", "first._hash")
-    return with_row_key(docs).join(kept, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select(*docs.columns)
+    return rows_of(docs, kept, once=True)
 
 
 def hex_fingerprint(fp: str = "fp"):

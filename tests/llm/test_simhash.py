@@ -53,6 +53,11 @@ def test_near_duplicates_match_all_pairs(table):
     assert [r.text for r in kept if r.doc_id is None] == ["an unlike text without an id"]
 
 
+def test_columns_named_like_keys_stay(table):
+    kept = simhash.keep_one_each(table([(1, "some words here", "mine"), (2, "Some words  here", "other")], "doc_id long, text string, _id string"))
+    assert [tuple(r) for r in kept.collect()] == [(1, "some words here", "mine")]
+
+
 def test_links_join_dense_groups_in_blocks(spark):
     rng = np.random.default_rng(3)
     centre = int(rng.integers(0, 1 << 62))
