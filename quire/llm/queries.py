@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, language, neighbours, pieces, quality, resample, simhash, substrings, surrogates, token_files, warc
+from quire.llm import decontaminate, language, neighbours, overlap, pieces, quality, resample, simhash, substrings, surrogates, token_files, warc
 from quire.llm.common import read_table, stored
 from quire.session import prepare, run_dir
 
@@ -103,3 +103,8 @@ def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
     """Draw the twentieth of all documents whose wording is most like the benchmark's, with seeded noise."""
     found = resample.importance_ranks(read_table(prepare(spark), root, "documents"), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The groups of documents that share nine tenths of their three-word runs."""
+    return overlap.overlapping_documents(read_table(prepare(spark), root, "documents"))
