@@ -20,8 +20,9 @@ from quire.functions.vectors import usable_vector
 from quire.operators.maintenance import insert_if_absent, keep_first, upsert
 from quire.operators.quality import schema_audit, validate_articles
 from quire.plans.common import (
-    DEFAULT_MODEL, DEFAULT_NOW, append_new, persist_and_read, table, ts_lit, warehouse_table,
+    DEFAULT_MODEL, DEFAULT_NOW, persist_and_read, table, ts_lit,
 )
+from quire.plans.stored import append_missing, log_stage, stored_tables
 from quire.session import run_dir
 from quire.sources.messages import decode_messages
 
@@ -135,9 +136,11 @@ def bronze_articles_load(spark: SparkSession, root: str) -> DataFrame:
     """
     validated = validated_articles(spark, root).persist()
     rejected = validated.filter(~F.col("is_valid")).select("msg_id", "id", "reason", "published_at")
-    append_new(spark, rejected, warehouse_table(root, "rejected_messages"), key="msg_id")
+    change = stored_tables(spark, root).begin()
+    append_missing(change, "rejected_messages", rejected, "msg_id")
     bronze = persist_and_read(spark, bronze_from_validated(validated), "bronze_articles")
-    append_new(spark, bronze, warehouse_table(root, "bronze_articles"))
+    append_missing(change, "bronze", bronze)
+    change.publish()
     validated.unpersist()
     return bronze.select(*BRONZE_COLUMNS)
 
@@ -233,30 +236,13 @@ def silver_rows(spark: SparkSession, root: str, job_id: str = "silver", now: dt.
 
 def silver_articles(spark: SparkSession, root: str, job_id: str = "silver",
                     now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Build and write the silver table, mark bronze rows 'silver' and log the run."""
-    bronze = bronze_rows(spark, root).persist()
-    silver = silver_from_bronze(bronze, job_id, now)
-    base = run_dir(spark, "silver_articles")
-    silver.write.mode("overwrite").parquet(f"{base}/silver")
-    out = spark.read.parquet(f"{base}/silver")
-    marked = bronze.join(out.select("id", F.lit(True).alias("_done")), "id", "left").select(
-        *[F.when(F.col("_done"), F.lit("silver")).otherwise(F.col(c)).alias(c) if c == "processing_status"
-          else F.col(c) for c in bronze.columns]
-    )
-    marked.write.mode("overwrite").parquet(f"{base}/bronze")
-    log_run(spark, f"{base}/pipeline_logs", "silver", "success", job_id, out, now)
-    bronze.unpersist()
-    return out
-
-
-def log_run(spark: SparkSession, path: str, stage: str, status: str, job_id: str,
-            result: DataFrame, now: dt.datetime) -> None:
-    """Append one job event (stage, status, records processed) to the job log."""
-    log = result.agg(F.count(F.lit(1)).alias("records_processed")).select(
-        ts_lit(now).alias("timestamp"), F.lit(stage).alias("stage"), F.lit(status).alias("status"),
-        F.lit(job_id).alias("spark_job_id"), "records_processed",
-    )
-    log.write.mode("append").parquet(path)
+    """Build the silver articles, put them into the stored silver table, mark them 'silver' and log the run."""
+    change = stored_tables(spark, root).begin()
+    silver = change.upsert("silver", silver_rows(spark, root, job_id, now), ["id"])
+    change.upsert("article_status", silver.select("id", F.lit("silver").alias("processing_status")), ["id"])
+    log_stage(change, "silver", silver, job_id, now)
+    change.publish()
+    return silver
 
 
 # -- vectors -----------------------------------------------------------------
@@ -311,24 +297,21 @@ def search_documents(silver: DataFrame, bronze: DataFrame, vectors: DataFrame, m
 
 
 def search_index_build(spark: SparkSession, root: str, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Build and write the gold search documents, then refresh article statuses and the catalog flag."""
+    """Build the search documents, put them into the stored gold table, and refresh article statuses and catalog flags."""
     bronze = persist_and_read(spark, bronze_rows(spark, root), "search_index_bronze")
-    silver = silver_from_bronze(bronze)
-    gold = search_documents(silver, bronze, table(spark, root, "article_vectors"), model)
-    base = run_dir(spark, "search_index_build")
-    gold.write.mode("overwrite").parquet(f"{base}/gold")
-    out = spark.read.parquet(f"{base}/gold")
-    embedded = out.filter(F.col("embedding").isNotNull()).select("id", F.lit(True).alias("_emb"))
-    status = bronze.join(embedded, "id", "left").select(
-        "id", F.when(F.col("_emb"), F.lit("gold")).otherwise(F.lit("silver")).alias("processing_status")
-    )
-    status.write.mode("overwrite").parquet(f"{base}/article_status")
-    catalog = table(spark, root, "articles_metadata")
-    flags = catalog_embedding_status(spark, root).select("id", F.col("is_embedded").alias("_emb"))
-    refreshed = catalog.join(flags, "id").select(
-        *[F.col("_emb").alias(c) if c == "is_embedded" else F.col(c) for c in catalog.columns])
-    refreshed.write.mode("overwrite").parquet(f"{base}/articles_metadata")
-    return out
+    vectors = table(spark, root, "article_vectors")
+    change = stored_tables(spark, root).begin()
+    gold = change.upsert("gold", search_documents(silver_from_bronze(bronze), bronze, vectors, model), ["id"])
+    status = F.when(F.col("embedding").isNotNull(), "gold").otherwise("silver")
+    change.upsert("article_status", gold.select("id", status.alias("processing_status")), ["id"])
+    catalog = change.read("catalog")
+    catalog = table(spark, root, "articles_metadata").select(*CATALOG_COLUMNS) if catalog is None else catalog
+    embedded = vectors.filter(usable_vector(F.col("embedding"), F.col("embedding_dims"))).select(
+        F.col("article_id").alias("id"), F.lit(True).alias("_embedded")).distinct()
+    flag = F.coalesce("_embedded", F.lit(False))
+    change.upsert("catalog", catalog.join(embedded, "id", "left").withColumn("is_embedded", flag).select(*CATALOG_COLUMNS), ["id"])
+    change.publish()
+    return gold
 
 
 # -- catalog -----------------------------------------------------------------

@@ -13,7 +13,7 @@ from quire.operators.components import smallest_reachable
 from quire.plans.articles import bronze_rows
 from quire.plans.common import persist_and_read, table
 from quire.plans.payloads import accepted_records, arxiv_normalize, arxiv_records, pubmed_normalize, pubmed_records
-from quire.session import run_dir
+from quire.plans.stored import stored_tables
 from quire.sources.payloads import esearch_ids
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -76,11 +76,14 @@ def with_citations(articles: DataFrame, cited: DataFrame) -> DataFrame:
 
 
 def citation_links(spark: SparkSession, root: str) -> DataFrame:
-    """Papers cited by the fetched PubMed articles; also writes the stored articles with these filled in."""
+    """Papers cited by the fetched PubMed articles; stored articles get their references and citation counts from it."""
     citing = accepted_records(pubmed_normalize(pubmed_records(spark, root), references=True))
     bronze = persist_and_read(spark, bronze_rows(spark, root), "citations_bronze")
     cited = persist_and_read(spark, citations(citing, bronze), "citation_links")
-    with_citations(bronze, cited).write.parquet(run_dir(spark, "articles_with_citations"))
+    filled = with_citations(bronze, cited).select("id", "references", "citations_count")
+    change = stored_tables(spark, root).begin()
+    change.upsert("article_citations", filled.where("citations_count > 0 OR size(references) > 0"), ["id"])
+    change.publish()
     return cited
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.plans.common import table, ts_lit
-from quire.session import run_dir
+from quire.plans.stored import append_missing, stored_tables
 from quire.sources.tables import TABLES
 
 RETENTION_AS_OF = dt.datetime(2025, 12, 31, 0, 0, 0)
@@ -34,20 +34,24 @@ def job_log_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def log_retention(spark: SparkSession, root: str, as_of: dt.datetime = RETENTION_AS_OF,
                   ttl: dt.timedelta = LOG_TTL) -> DataFrame:
-    """Job log events still inside the time-to-live window (undated events never expire).
+    """Expire stored job log events that are older than ``ttl``; undated ones never expire.
 
-    The kept rows are written partitioned by day; a later expiry pass only
-    rewrites the day partitions that cross the cut.
+    The log table is stored by day.  Newly landed events are added, days before
+    the cut are dropped, and only the day that the cut goes through is written
+    anew.
     """
-    logs = table(spark, root, "job_logs")
-    cut = ts_lit(as_of - ttl)
-    kept = logs.filter(F.col("timestamp").isNull() | (F.col("timestamp") >= cut)).select(
-        "log_id", "timestamp", "stage", "status", "spark_job_id"
-    )
-    path = run_dir(spark, "log_retention")
-    (kept.withColumn("day", F.to_date("timestamp")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
-    return spark.read.parquet(path).select("log_id", "timestamp", "stage", "status", "spark_job_id")
+    cut = as_of - ttl
+    change = stored_tables(spark, root, "logs").begin()
+    logs = table(spark, root, "job_logs").select("log_id", "timestamp", "stage", "status", "spark_job_id").withColumn("day", F.to_date("timestamp"))
+    if expired := change.now["marks"].get("expired_before"):
+        logs = logs.filter(F.col("timestamp").isNull() | (F.col("timestamp") >= F.lit(expired).cast("timestamp")))
+    append_missing(change, "job_logs", logs, "log_id", by="day")
+    last = cut.date().isoformat()
+    change.replace_parts("job_logs", "day", lambda day: F.col("timestamp") >= ts_lit(cut) if day == last else not day or day > last)
+    change.mark("expired_before", max(cut.isoformat(sep=" "), expired or ""))
+    kept = change.read("job_logs").drop("day")
+    change.publish()
+    return kept
 
 
 def message_retention(spark: SparkSession, root: str, as_of: dt.datetime = RETENTION_AS_OF,

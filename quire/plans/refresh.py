@@ -8,6 +8,7 @@
 ``gold``                  search documents
 ``catalog``               the article catalog
 ``article_status``        how far each article has come: silver or gold
+``article_citations``     references and citation counts, from fetched articles
 ``runs``                  one row for each stage of each run
 ========================  ===================================================
 """
@@ -25,6 +26,7 @@ from quire.plans.articles import (
     CATALOG_COLUMNS, bronze_from_validated, latest_vectors, search_documents, silver_from_bronze,
 )
 from quire.plans.common import DEFAULT_MODEL, DEFAULT_NOW, table, ts_lit
+from quire.plans.stored import append_missing, log_stage
 from quire.session import prepare, run_dir
 from quire.sources.messages import decode_messages
 from quire.sources.store import Change, TableStore
@@ -52,21 +54,6 @@ def newly_arrived(change: Change, name: str, rows: DataFrame, time: str, until:
     return new
 
 
-def append_articles(change: Change, bronze: DataFrame) -> DataFrame:
-    """Append articles with ids that the bronze table lacks; returns those."""
-    stored = change.read("bronze")
-    if stored is not None:
-        bronze = bronze.join(stored.select("id"), "id", "left_anti").select(*bronze.columns)
-    return change.append("bronze", bronze)
-
-
-def log_stage(change: Change, stage: str, rows: DataFrame, job_id: str, now: dt.datetime, status: str = "success") -> None:
-    """Append a stage's outcome and its number of rows to the runs."""
-    change.append("runs", rows.agg(F.count(F.lit(1)).alias("records_processed")).select(
-        ts_lit(now).alias("timestamp"), F.lit(stage).alias("stage"), F.lit(status).alias("status"),
-        F.lit(job_id).alias("spark_job_id"), "records_processed"))
-
-
 def _gold_rows(change: Change, silver: DataFrame, fresh: DataFrame, new_vectors: DataFrame, model: str) -> DataFrame:
     """Search documents of new articles, and of stored ones whose vector is new."""
     stored, vectors = change.read("gold"), change.read("vectors")
@@ -121,7 +108,7 @@ def refresh_articles(
     try:
         decoded = validate_articles(decode_messages(arrived)).persist()
         change.append("rejected_messages", decoded.where("NOT is_valid").select("msg_id", "id", "reason", "published_at"))
-        fresh = append_articles(change, bronze_from_validated(decoded))
+        fresh = append_missing(change, "bronze", bronze_from_validated(decoded))
         decoded.unpersist()
         log_stage(change, stage, fresh, job_id, now)
         stage = "silver"

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,17 +81,18 @@ class Change:
         if by is None:
             rows.write.parquet(path)
             return [["", path]]
-        # The part stays in the files, too, so that a single folder is complete.
-        rows.withColumn("_part", F.coalesce(F.col(by).cast("string"), F.lit(""))).repartition("_part").write.partitionBy("_part").parquet(path)
+        # The column itself stays in the files, so that a single folder is complete.
+        dealt = rows.withColumn("_part", F.col(by).cast("string")).hint("rebalance", "_part")  # large parts get several files
+        dealt.write.partitionBy("_part").parquet(path)
         parts = [p for p in _children(self.store.spark, path) if p.startswith("_part=")]
-        return [["" if "__HIVE_DEFAULT" in p else p.removeprefix("_part="), f"{path}/{p}"] for p in parts]
+        return [["" if "__HIVE_DEFAULT" in p else unquote(p.removeprefix("_part=")), f"{path}/{p}"] for p in parts]
 
     def append(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Add rows to a table, a folder for each value of ``by``; returns them as written."""
-        written = self._write(name, rows, by)
+        written, spark = self._write(name, rows, by), self.store.spark
         table = self.now["tables"].setdefault(name, {"key": None, "folders": []})
-        table["folders"] += written
-        spark = self.store.spark
+        if by or not table["folders"] or not spark.read.parquet(written[0][1]).isEmpty():
+            table["folders"] += written
         return spark.read.schema(rows.schema).parquet(*[f for _, f in written]) if written else spark.createDataFrame([], rows.schema)
 
     def upsert(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
@@ -106,18 +108,18 @@ class Change:
             table["folders"] = self._write(name, self.store._rows(table))
         return self.store.spark.read.schema(rows.schema).parquet(written[0][1])
 
-    def replace_parts(self, name: str, by: str, change: Callable[[str], Column | None]) -> None:
-        """Keep some rows of each part: ``change`` gives the condition for a part's rows, or None for all.
+    def replace_parts(self, name: str, by: str, keep: Callable[[str], bool | Column]) -> None:
+        """Keep or drop whole parts, or write one anew with the rows for which a condition holds.
 
-        Parts with None keep their files.  Others are written anew as far as rows remain.
+        Parts that stay keep their files.
         """
         table = self.now["tables"][name]
         kept, cut = [], []
         for part, folder in table["folders"]:
-            condition = change(part)
-            if condition is None:
+            condition = keep(part)
+            if condition is True:
                 kept.append([part, folder])
-            else:
+            elif condition is not False:
                 cut.append(self.store.spark.read.parquet(folder).where(condition))
         table["folders"] = kept + (self._write(name, reduce(DataFrame.unionByName, cut), by) if cut else [])
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from quire.functions.text import TOKEN, WORD, words
 from quire.operators.defaults import column_defaults
 from quire.operators.recommend import co_engagement
-from quire.plans import articles, interactions, recommend
+from quire.plans import articles, interactions, links, monitoring, payloads, recommend
 from quire.plans.common import warehouse_table
+from quire.plans.stored import stored_articles, stored_tables
 from quire.session import shared_table
 from quire.streaming.loads import interaction_stream, landed_stream
 
@@ -33,16 +34,52 @@ def test_evaluations_are_stored_once(spark):
     assert first == again and stored.groupBy("id").count().where("count > 1").isEmpty()
 
 
-def test_catalog_flags_written_with_the_index_follow_the_vectors(spark, monkeypatch, tmp_path):
+def test_catalog_flags_written_with_the_index_follow_the_vectors(spark):
     root = data_path("odd")
-    folders = []
-    monkeypatch.setattr(articles, "run_dir", lambda _, job: folders.append(f"{tmp_path}/{job}") or folders[-1])
     articles.search_index_build(spark, root)
-    written = spark.read.parquet(f"{folders[-1]}/articles_metadata")
+    written = stored_tables(spark, root).read("catalog")
     wanted = {(r["id"], r["is_embedded"]) for r in articles.catalog_embedding_status(spark, root).collect()}
     assert {(r["id"], r["is_embedded"]) for r in written.collect()} == wanted
 
 
+def test_jobs_share_stored_articles_and_may_run_again(spark):
+    root = data_path("odd")
+    expected = None
+    for _ in range(2):
+        articles.bronze_articles_load(spark, root)
+        fetched = {r["id"] for job in (payloads.pubmed_ingest, payloads.arxiv_ingest) for r in job(spark, root).select("id").collect()}
+        silver = {r["id"] for r in articles.silver_articles(spark, root).select("id").collect()}
+        cited = {r["id"]: r["cited_doi"] for r in links.citation_links(spark, root).collect()}
+        stored = stored_articles(stored_tables(spark, root)).collect()
+        found = {r["id"]: (r["processing_status"], r["references"], r["citations_count"], r["title"], r["msg_id"]) for r in stored}
+        assert len(found) == len(stored) and set(found) == fetched | silver
+        assert all((found[i][0] == "silver") == (i in silver) for i in found)
+        assert all(cited[i] in found[i][1] for i in cited if i in silver)
+        assert expected in (None, found)
+        expected = found
+
+
+def test_profiles_replace_stored_ones(spark):
+    root = data_path("odd")
+    wanted = {r["user_id"] for _ in range(2) for r in recommend.user_profiles_build(spark, root).collect()}
+    stored = [r["user_id"] for r in stored_tables(spark, root, "profiles").read("user_profiles").collect()]
+    assert len(stored) == len(wanted) and set(stored) == wanted
+
+
+def test_expiry_writes_only_the_day_of_the_cut(spark):
+    root, start = data_path("odd"), dt.datetime(2025, 6, 2, 12)
+    store = stored_tables(spark, root, "logs")
+    folders = lambda: dict(map(tuple, store.manifest()["tables"]["job_logs"]["folders"]))
+    logs = {r["log_id"]: r["timestamp"] for r in spark.read.parquet(f"{root}/job_logs.parquet").collect()}
+    for days in (0, 20, 20):
+        cut = start + dt.timedelta(days=days)
+        before = folders() if store.versions() else {}
+        kept = {r["log_id"] for r in monitoring.log_retention(spark, root, cut, dt.timedelta(0)).collect()}
+        assert kept == {i for i, t in logs.items() if t is None or t >= cut}
+        later = {d: f for d, f in before.items() if not d or d > cut.date().isoformat()}
+        assert {d: f for d, f in folders().items() if d in later} == later
+
+
 def test_event_without_a_time_redelivered_after_midnight_counts_once(spark, tmp_path):
     # Made-up events for the test.
     schema = ("id string, user_id string, article_id string, action_type string, rating double, duration_seconds int, "
