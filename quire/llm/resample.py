@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quire.llm.common import ROW_KEY, numbered, rows_of, stored, utf8, with_arrow_columns, with_row_key
 
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # everything in ASCII but digits and lower-case letters
-CACHED = 200_000  # pieces of text whose words a task remembers
+CACHED = 1_000_000  # pieces of text whose words a task remembers
 
 
 class Words:
@@ -30,53 +30,79 @@ class Words:
         self.split = pre_tokenizers.Split(Regex(WORD_GAP), "removed")
         self.known: dict[bytes, bytes] = {}
 
-    def joined(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Each text's words with one space between them."""
+    def _words(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each piece with its words, joined by one space."""
+        for at in range(0, len(pieces), 256):  # long texts take longer to split
+            own = pieces[at:at + 256]
+            runs = [p.decode() for p in own]
+            words: list[list[str]] = [[] for _ in own]
+            ends = np.cumsum([len(r) + 1 for r in runs])
+            found = self.split.pre_tokenize_str(" ".join(runs))
+            for (word, _), i in zip(found, np.searchsorted(ends, [start for _, (start, _) in found], "right").tolist()):
+                words[i].append(word)
+            yield from zip(own, (" ".join(w).encode() for w in words))
+
+    def __call__(self, texts: list[bytes]) -> Iterator[list[bytes]]:
         pieces = [t.lower().split() for t in texts]
-        if len(self.known) > CACHED:
-            self.known.clear()
-        new = list(set().union(*pieces).difference(self.known))
-        runs = [p.decode() for p in new]
-        words: list[list[str]] = [[] for _ in new]
-        ends = np.cumsum([len(r) + 1 for r in runs])
-        found = self.split.pre_tokenize_str(" ".join(runs))
-        for (word, _), own in zip(found, np.searchsorted(ends, [start for _, (start, _) in found], "right").tolist()):
-            words[own].append(word)
-        self.known.update(zip(new, (" ".join(w).encode() for w in words)))
+        new = dict(self._words([p for p in set().union(*pieces) if p not in self.known]))
+        if len(self.known) < CACHED:  # frequent pieces come early
+            self.known.update(new)
+            new = {}
+        self.known.update(new)
         for own in pieces:
-            yield b" ".join(filter(None, map(self.known.__getitem__, own)))
+            yield b" ".join(map(self.known.__getitem__, own)).split()
+        for piece in new:
+            del self.known[piece]
 
 
-def window_buckets(joined: bytes, longest: int, buckets: int) -> Iterator[np.ndarray]:
-    """Buckets of all runs of 1 to ``longest`` words, some at a time.
+def window_buckets(words: list[bytes], longest: int, buckets: int) -> np.ndarray:
+    """Buckets of all runs of 1 to ``longest`` words, joined by one space.
 
-    A run is the stretch from the first word's start to the last one's end.
+    A run's checksum goes on from that of the run without its last word, over
+    the stretch between their ends.
     """
-    if not joined:
-        return
-    gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-    starts, ends = np.r_[0, gaps + 1], np.r_[gaps, len(joined)]
-    for size in range(longest):
-        last = ends[size:]
-        for at in range(0, len(last), 1 << 16):
-            pairs = zip(starts[at:at + (1 << 16)].tolist(), last[at:at + (1 << 16)].tolist())
-            yield np.array([crc32(joined[a:b]) for a, b in pairs], np.int64) % buckets
-
-
-def _histogram(texts: DataFrame, longest: int, buckets: int) -> np.ndarray:
+    found = []
+    for at in range(0, len(words), 1 << 16):
+        own = words[at:at + (1 << 16) + longest - 1]
+        sums = list(map(crc32, own[:1 << 16]))
+        found.append(np.array(sums, np.uint32) % buckets)
+        stretches = [b" " + w for w in own]
+        for size in range(1, longest):
+            sums = list(map(crc32, stretches[size:], sums))
+            found.append(np.array(sums, np.uint32) % buckets)
+    return np.concatenate(found) if found else np.zeros(0, np.uint32)
+
+
+def with_features(texts: DataFrame, longest: int, buckets: int) -> DataFrame:
+    """Append ``n_words`` and ``features``, the buckets of all runs as 16-bit numbers."""
+    if buckets > 1 << 16:
+        raise ValueError("at most 65,536 buckets")
+
+    def start():
+        words = Words()
+
+        def columns(batch):
+            own = [(len(w), window_buckets(w, longest, buckets).astype("<u2").tobytes()) for w in words(utf8(batch, "text"))]
+            return list(zip(*own))
+
+        return columns
+
+    return with_arrow_columns(texts, "n_words long, features binary", start)
+
+
+def _histogram(featured: DataFrame, buckets: int) -> np.ndarray:
     """How many features of all texts fall into each bucket; each task passes on its sums."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = Words(), np.zeros(buckets, np.int64)
+        counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for joined in words.joined(utf8(batch, "text")):
-                for own in window_buckets(joined, longest, buckets):
-                    counts += np.bincount(own, minlength=buckets)
+            for own in batch.column("features"):
+                counts += np.bincount(np.frombuffer(own.as_buffer(), "<u2"), minlength=buckets)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
 
     total = np.zeros(buckets, np.int64)
-    for row in texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    for row in featured.select("features").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         total[row["bucket"]] = row["n"]
     return total
 
@@ -113,27 +139,17 @@ def importance_ranks(
     without words has no features and weight 0; a null ``doc_id`` comes before
     others.  Repeated rows are ranked each for itself.
     """
-    source = _histogram(docs, longest, buckets)
-    gains = docs.sparkSession.sparkContext.broadcast(bucket_gains(source, _histogram(target, longest, buckets)))
+    featured = stored(with_features(with_row_key(docs.select("doc_id", "text")), longest, buckets).drop("text"), "features")
+    gains = docs.sparkSession.sparkContext.broadcast(bucket_gains(
+        _histogram(featured, buckets), _histogram(with_features(target.select("text"), longest, buckets), buckets)))
 
     def start():
-        words = Words()
-
-        def columns(batch):
-            rows = []
-            for joined in words.joined(utf8(batch, "text")):
-                features = weight = 0
-                for own in window_buckets(joined, longest, buckets):
-                    features += len(own)
-                    weight += int(gains.value[own].sum())
-                rows.append((joined.count(b" ") + 1 if joined else 0, features, weight))
-            return list(zip(*rows))
-
-        return columns
+        return lambda batch: [[int(gains.value[np.frombuffer(own.as_buffer(), "<u2")].sum()) for own in batch.column("features")]]
 
-    marked = with_arrow_columns(with_row_key(docs.select("doc_id", "text")), "n_words long, n_features long, weight long", start)
-    scored = stored(marked.select("doc_id", *ROW_KEY, "n_features", "weight", (F.col("weight") + gumbel("doc_id", seed)).alias("score"),
-                                  (F.col("n_words") >= min_words).alias("eligible")), "scores")
+    weighed = with_arrow_columns(featured, "weight long", start)
+    scored = stored(weighed.select(
+        "doc_id", *ROW_KEY, (F.length("features") / 2).cast("long").alias("n_features"), "weight",
+        (F.col("weight") + gumbel("doc_id", seed)).alias("score"), (F.col("n_words") >= min_words).alias("eligible")), "scores")
     drawn = scored.where("eligible").count() * percent // 100
     order = [F.desc("eligible"), F.desc("score"), F.asc("doc_id")]
     rank = F.when(F.col("place") < drawn, F.col("place") + 1)
