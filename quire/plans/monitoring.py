@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.plans.common import table, ts_lit
@@ -32,6 +32,23 @@ def job_log_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def job_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The runs of each job and stage, rebuilt from its events: start, end and outcome.
+
+    A run ends with its first success or error; the next event starts another.
+    A run that hasn't ended has no outcome.
+    """
+    group = ["spark_job_id", "stage"]
+    logs = table(spark, root, "job_logs").where("spark_job_id IS NOT NULL AND timestamp IS NOT NULL")
+    final = F.coalesce(F.col("status").isin("success", "error"), F.lit(False))
+    before = Window.partitionBy(*group).orderBy("timestamp", "log_id").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = logs.withColumns({"final": final, "run": 1 + F.coalesce(F.sum(final.cast("bigint")).over(before), F.lit(0))})
+    last = lambda column: F.max(F.when(F.col("final"), F.col(column)))  # a run has one final event at most
+    return numbered.groupBy(*group, "run").agg(
+        F.min("timestamp").alias("started_at"), last("timestamp").alias("ended_at"), last("status").alias("outcome"),
+        F.count(F.lit(1)).alias("n_events"), last("records_processed").alias("records"), last("message").alias("message"))
+
+
 def log_retention(spark: SparkSession, root: str, as_of: dt.datetime = RETENTION_AS_OF,
                   ttl: dt.timedelta = LOG_TTL) -> DataFrame:
     """Expire stored job log events that are older than ``ttl``; undated ones never expire.
@@ -101,6 +118,21 @@ SELECT spark_job_id, stage, count(*) AS n_events,
 FROM ranked GROUP BY spark_job_id, stage
 """
 
+JOB_RUNS_SQL = """
+WITH events AS (
+    SELECT *, coalesce(status IN ('success', 'error'), false) AS final FROM job_logs
+    WHERE spark_job_id IS NOT NULL AND "timestamp" IS NOT NULL
+), numbered AS (
+    SELECT *, 1 + coalesce(sum(CAST(final AS BIGINT)) OVER (
+        PARTITION BY spark_job_id, stage ORDER BY "timestamp", log_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+    FROM events
+)
+SELECT spark_job_id, stage, CAST(run AS BIGINT) AS run, min("timestamp") AS started_at,
+       max("timestamp") FILTER (WHERE final) AS ended_at, max(status) FILTER (WHERE final) AS outcome, count(*) AS n_events,
+       max(records_processed) FILTER (WHERE final) AS records, max(message) FILTER (WHERE final) AS message
+FROM numbered GROUP BY spark_job_id, stage, run
+"""
+
 LOG_RETENTION_SQL = """
 SELECT log_id, "timestamp", stage, status, spark_job_id FROM job_logs
 WHERE "timestamp" IS NULL OR "timestamp" >= TIMESTAMPTZ '2025-12-01 00:00:00+00'

@@ -26,6 +26,7 @@ CASES = [
     ("recommendation_attribution", interactions.recommendation_attribution,
      interactions.RECOMMENDATION_ATTRIBUTION_SQL),
     ("job_log_summary", monitoring.job_log_summary, monitoring.JOB_LOG_SUMMARY_SQL),
+    ("job_runs", monitoring.job_runs, monitoring.JOB_RUNS_SQL),
     ("log_retention", monitoring.log_retention, monitoring.LOG_RETENTION_SQL),
     ("message_retention", monitoring.message_retention, monitoring.MESSAGE_RETENTION_SQL),
     ("table_stats", monitoring.table_stats, monitoring.TABLE_STATS_SQL),
