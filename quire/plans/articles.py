@@ -206,15 +206,16 @@ def article_topic_publish(spark: SparkSession, root: str, sink_format: str = "pa
 
 # -- silver ------------------------------------------------------------------
 
+def article_domain() -> Column:
+    """The research domain of a bronze article: its first known arXiv category's phrase, else its first MeSH term."""
+    first_phrase = F.get(category_keywords(F.col("arxiv_categories")), 0)
+    return F.coalesce(F.when(F.col("source") == "arxiv", first_phrase), F.get(F.coalesce(F.col("mesh_terms"), F.array()), 0))
+
+
 def silver_from_bronze(bronze: DataFrame, job_id: str = "silver", now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Cleaned, typed and enriched articles with lineage."""
     title = clean_text(F.col("title"))
     abstract = clean_text(F.col("abstract"))
-    first_phrase = F.get(category_keywords(F.col("arxiv_categories")), 0)
-    domain = F.coalesce(
-        F.when(F.col("source") == "arxiv", first_phrase),
-        F.get(F.coalesce(F.col("mesh_terms"), F.array()), 0),
-    )
     return bronze.select(
         "id", "source",
         title.alias("title_clean"),
@@ -224,7 +225,7 @@ def silver_from_bronze(bronze: DataFrame, job_id: str = "silver", now: dt.dateti
         strict_iso_date(F.col("publication_date")).alias("publication_date"),
         clean_text(F.col("journal")).alias("journal"),
         "citations_count", "language",
-        domain.alias("domain"),
+        article_domain().alias("domain"),
         F.lit(job_id).alias("spark_job_id"),
         ts_lit(now).alias("processed_at"),
     )
@@ -384,20 +385,10 @@ FACET_FIELDS = ("source", "journal", "authors", "keywords", "mesh_terms", "arxiv
 
 def facet_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per facet field and value, the number of bronze articles holding that value."""
-    bronze = bronze_rows(spark, root)
-    parts = []
-    for f in FACET_FIELDS:
-        if f in ("source", "journal"):
-            vals = F.array(F.col(f))
-        else:
-            vals = F.col(f)
-        parts.append(bronze.select("id", F.lit(f).alias("field"), F.explode(F.array_distinct(vals)).alias("value")))
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    return allv.filter(F.col("value").isNotNull()).groupBy("field", "value").agg(
-        F.count(F.lit(1)).alias("n_articles")
-    )
+    values = lambda f: F.array(F.col(f)) if f in ("source", "journal") else F.col(f)
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.array_distinct(values(f)).alias("values")) for f in FACET_FIELDS])
+    held = bronze_rows(spark, root).select(F.inline(fields)).select("field", F.explode("values").alias("value"))
+    return held.filter(F.col("value").isNotNull()).groupBy("field", "value").agg(F.count(F.lit(1)).alias("n_articles"))
 
 
 def facet_filter(
@@ -411,9 +402,15 @@ def facet_filter(
     date_from: dt.date | None = None,
     date_to: dt.date | None = None,
     min_citations: int | None = None,
+    domain: str | None = None,
+    ids: list[str] | None = None,
 ) -> DataFrame:
     """Structured filters of the search index: exact facets, list membership, ranges."""
     cond = F.lit(True)
+    if domain is not None:
+        cond = cond & F.coalesce(F.col("domain") == domain, F.lit(False))
+    if ids is not None:
+        cond = cond & F.col("id").isin(ids)
     if source is not None:
         cond = cond & (F.col("source") == source)
     if journal is not None:
@@ -434,12 +431,17 @@ def facet_filter(
 def article_facet_search(
     spark: SparkSession, root: str, source: str | None = "pubmed",
     date_from: dt.date | None = dt.date(2020, 1, 1), date_to: dt.date | None = dt.date(2024, 12, 31),
-    min_citations: int | None = 0, **facets,
+    min_citations: int | None = 0, embedding_model: str | None = None, **facets,
 ) -> DataFrame:
-    """Bronze articles passing the structured search filters."""
-    bronze = bronze_rows(spark, root).withColumn(
-        "publication_date", strict_iso_date(F.col("publication_date"))
-    )
+    """Bronze articles passing the structured search filters.
+
+    With ``embedding_model``, only those that have a current vector of that model.
+    """
+    bronze = bronze_rows(spark, root).withColumns({
+        "publication_date": strict_iso_date(F.col("publication_date")), "domain": article_domain()})
+    if embedding_model is not None:
+        embedded = model_vectors(spark, root, embedding_model).select(F.col("article_id").alias("id"))
+        bronze = bronze.join(embedded, "id", "left_semi")
     hits = facet_filter(bronze, source=source, date_from=date_from, date_to=date_to,
                         min_citations=min_citations, **facets)
     return hits.select("id", "source", "journal", "publication_date")
