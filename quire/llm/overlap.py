@@ -7,10 +7,9 @@ compared inside the resulting groups by a T-occurrence search over inverted list
 from __future__ import annotations
 
 import hashlib
-import math
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterator
+from heapq import merge
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,8 @@ from pyspark.sql import functions as F
 from quire.llm.common import ROW_KEY, stored, utf8, with_arrow_columns, with_row_key
 from quire.llm.components import connected_components
 
-BLOCK = 1 << 20  # shingles that one side of a piece of work holds
+BLOCK = 1 << 18  # shingles that one side of a piece of work holds
+LOOKUP = 2_000_000  # rows of 40 bytes that each executor may hold to pick out texts
 LEAST = 3  # shingles of a part whose signature says something
 SPREAD = np.uint64(0x9E3779B97F4A7C15)  # 2^64 over the golden ratio
 
@@ -92,47 +92,25 @@ def signatures(members: np.ndarray, bands: Bands) -> Iterator[tuple[np.ndarray,
         yield (names[telling], 2 * shared + band % 2) if shared > 0 else (names, 2 + band % 2)
 
 
-def occurring(lists: list[list[int]], least: int, skip: Callable[[int], int]) -> Iterator[tuple[int, int]]:
+def occurring(lists: list[np.ndarray], least: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers on at least ``least`` of the sorted lists, and on how many, by DivideSkip.
 
-    The longest lists are only probed for numbers that a heap has found on
-    enough of the short ones.  ``skip`` gives, for a number, the next that is wanted.
+    A number can be missing on few lists only, so it is on one of the shortest;
+    these are merged with a heap.  What they hold is then looked up in the
+    longer lists by binary search, all numbers at once, and dropped when too few
+    lists are left.  Numbers that aren't ``wanted`` are skipped.
     """
-    lists.sort(key=len)
-    n_long = min(least - 1, int(least / (0.01 * math.log2(max(2, len(lists[-1]))) + 1))) if lists else 0
-    short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
-    enough, at = least - n_long, [0] * len(short)
-    heap = [(own[0], i) for i, own in enumerate(short)]
-    heapify(heap)
-    while len(heap) >= enough:
-        number = heap[0][0]
-        goal, popped = skip(number), []
-        if goal > number:
-            while heap and heap[0][0] < goal:
-                popped.append(heappop(heap)[1])
-        else:
-            while heap and heap[0][0] == number:
-                popped.append(heappop(heap)[1])
-            if len(popped) >= enough:
-                found = len(popped)
-                for left, own in zip(range(n_long, 0, -1), long):
-                    if found + left < least:
-                        break
-                    place = bisect_left(own, number)
-                    found += place < len(own) and own[place] == number
-                if found >= least:
-                    yield number, found
-                goal = number + 1
-            else:  # no number below the next top can be on enough lists
-                while heap and len(popped) < enough - 1:
-                    popped.append(heappop(heap)[1])
-                if not heap:
-                    return
-                goal = heap[0][0]
-        for i in popped:
-            at[i] = bisect_left(short[i], goal, at[i])
-            if at[i] < len(short[i]):
-                heappush(heap, (short[i][at[i]], i))
+    lists = sorted(lists, key=len)
+    short, long = lists[:max(0, len(lists) - least + 1)], lists[max(0, len(lists) - least + 1):]
+    merged = np.fromiter(merge(*(own[wanted[own]].tolist() for own in short)), np.int64)
+    numbers, found = np.unique(merged, return_counts=True)
+    for left, own in zip(range(len(long), 0, -1), long):
+        if not (possible := found + left >= least).all():
+            numbers, found = numbers[possible], found[possible]
+        if not len(numbers):
+            break
+        found = found + (own[np.minimum(np.searchsorted(own, numbers), len(own) - 1)] == numbers)
+    return numbers[found >= least], found[found >= least]
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -142,61 +120,39 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     names, member, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(n), size)
     # Leaders first: sets linked with one of them need no search among each other.
-    cluster, far, leader = np.full(n, -1), [], 0
+    label, far, leader = np.full(n, -1), [], 0
     while leader < n:
         marked = np.zeros(len(names), bool)
         marked[member[owner == leader]] = True
         common = np.bincount(owner, marked[member], n).astype(np.int64)
-        free = cluster < 0
+        free = label < 0
         near = free & ((100 + percent) * common >= percent * (size + size[leader]))
-        cluster[near] = len(far)
-        # Distances obey the triangle inequality, so these are linked with none of the cluster.
-        far.append(common * 100 < (2 * percent - 100) * (size + size[leader] - common))
-        rest = np.flatnonzero(cluster < 0)
+        label[near] = leader
+        # Distances obey the triangle inequality, so these are linked with no set that the leader is.
+        far.append((near, common * 100 < (2 * percent - 100) * (size + size[leader] - common)))
+        rest = np.flatnonzero(label < 0)
         leader = int(rest[0]) if len(rest) and 8 * near.sum() >= free.sum() else n
-    alone = np.flatnonzero(cluster < 0)
-    cluster[alone] = len(far) + np.arange(len(alone))
-    if cluster.max() == 0:
-        return np.zeros(n, np.int64)
-
-    order = np.argsort(cluster, kind="stable")  # numbers in which each cluster is a stretch
-    number = np.empty(n, np.int64)
-    number[order] = np.arange(n)
-    held = np.bincount(cluster)
-    past = np.cumsum(held).tolist()
-    root = list(range(len(held)))
-
-    def top(c: int) -> int:
-        while root[c] != c:
-            root[c] = root[root[c]]
-            c = root[c]
-        return c
+    label = np.where(label < 0, np.arange(n), label)
 
     both = spread[member] > 1
-    listed = np.lexsort((number[owner[both]], member[both]))
-    docs = number[owner[both]][listed].tolist()
-    many = spread[spread > 1]
-    bounds = np.r_[0, np.cumsum(many)]
+    bounds = np.r_[0, np.cumsum(spread[spread > 1])]
+    inverted = np.split(owner[both][np.argsort(member[both], kind="stable")], bounds[1:-1])
     place = np.cumsum(spread > 1) - 1
-    own_lists = np.split(place[member[both]], np.cumsum(np.bincount(owner[both], minlength=n))[:-1])
-    lists = [docs[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-    of_number = cluster[order].tolist()
-    biggest = int(held.argmax())
-    for i in np.flatnonzero(cluster != biggest).tolist():
-        own, a = int(cluster[i]), int(size[i])
-        least = least_overlap(a, -(-percent * a // 100), percent)
-        if len(own_lists[i]) < least:
+    held = np.split(place[member[both]], np.cumsum(np.bincount(owner[both], minlength=n))[:-1])
+    asks = label != np.bincount(label).argmax()  # all but the biggest cluster look for links, each among those after it
+    for i in np.flatnonzero(asks).tolist():
+        least = least_overlap(int(size[i]), -(-percent * int(size[i]) // 100), percent)
+        if len(held[i]) < least:
             continue
-
-        def skip(x: int) -> int:
-            c = of_number[x]
-            return past[c] if top(c) == top(own) or c < len(far) and far[c][i] else x
-
-        for x, common in occurring([lists[t] for t in own_lists[i].tolist()], least, skip):
-            if common >= least_overlap(a, int(size[order[x]]), percent):
-                root[top(of_number[x])] = top(own)
-    first = order[np.array(past) - held]
-    return first[np.array([top(c) for c in cluster.tolist()])]
+        wanted = (label != label[i]) & (~asks | (np.arange(n) > i))
+        for near, away in far:
+            if away[i]:
+                wanted &= ~near
+        found, common = occurring([inverted[t] for t in held[i].tolist()], least, wanted)
+        for other in found[(100 + percent) * common >= percent * (size[i] + size[found])].tolist():
+            if label[other] != label[i]:
+                label[label == label[other]] = label[i]
+    return label
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -329,7 +285,10 @@ def overlapping_documents(docs: DataFrame, size: int = 3, percent: int = 90, blo
         "root", F.when(F.col("n") <= 2 * block, 1).otherwise(F.ceil(F.col("n") / block)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "root").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.where("blocks = 1 OR own != other").select(*ROW_KEY, "set", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("work"))
+    work = F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other"))
+    placed = stored(placed.where("blocks = 1 OR own != other").select(*ROW_KEY, "set", work.alias("work")), "work")
+    # A lookup of a checked size saves the shuffle of all texts, few of which are wanted.
+    placed = F.broadcast(placed) if placed.count() <= LOOKUP else placed.hint("merge")
     links = _links(keyed.select(*ROW_KEY, "text").join(placed, ROW_KEY), size, percent)
 
     roots = connected_components(links).toDF("set", "root")

@@ -81,11 +81,11 @@ def test_linked_sets_share_signatures_and_are_found(percent):
 def test_numbers_on_enough_lists():
     rng = np.random.default_rng(0)
     for _ in range(50):
-        lists = [sorted(rng.choice(60, rng.integers(1, 40), replace=False).tolist()) for _ in range(30)]
+        lists = [np.sort(rng.choice(60, rng.integers(1, 40), replace=False)) for _ in range(30)]
         least = int(rng.integers(1, 25))
         counts = np.bincount(np.concatenate(lists), minlength=60)
-        wanted = lambda x: x if x % 7 else x + 1
-        assert dict(overlap.occurring(lists, least, wanted)) == {x: n for x, n in enumerate(counts.tolist()) if n >= least and x % 7}
+        wanted = np.arange(60) % 7 > 0
+        assert dict(zip(*(x.tolist() for x in overlap.occurring(lists, least, wanted)))) == {x: n for x, n in enumerate(counts.tolist()) if n >= least and x % 7}
 
 
 def test_no_rows(table):
