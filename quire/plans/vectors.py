@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from quire.functions.text import WORD, words
 from quire.functions.vectors import hashed_vectors
 from quire.operators.knn import block_cosine_topk, ivf_cosine_topk
+from quire.operators.latent import text_vectors, train_text_vectors
 from quire.plans.articles import model_vectors, silver_rows
-from quire.plans.common import DEFAULT_MODEL, DEFAULT_NOW, ts_lit
+from quire.plans.common import DEFAULT_MODEL, DEFAULT_NOW, persist_and_read, ts_lit
+from quire.plans.stored import stored_tables
 
 KNN_COLUMNS = ("id", "rank", "neighbor_id", "score")
 
@@ -86,3 +88,17 @@ def embed_articles(silver: DataFrame, encoder: Callable[[DataFrame, str], DataFr
 def article_embedding(spark: SparkSession, root: str) -> DataFrame:
     """Vectors for every silver article from the default hashing encoder."""
     return embed_articles(silver_rows(spark, root))
+
+
+LEARNED_MODEL = "corpus-factors"
+
+
+def learned_text_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of all silver articles, learned from their texts; the model is stored for later articles."""
+    texts = persist_and_read(spark, silver_rows(spark, root).select(
+        "id", F.concat_ws(" ", "title_clean", "abstract_clean").alias("text")), "vector_texts")
+    change = stored_tables(spark, root, "models").begin()
+    model = change.upsert("text_vectors", train_text_vectors(texts), ["bucket"])
+    change.publish()
+    return text_vectors(texts, model).select(
+        F.col("id").alias("article_id"), F.lit(LEARNED_MODEL).alias("embedding_model"), F.lit(64).alias("embedding_dims"), "embedding")

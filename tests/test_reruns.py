@@ -66,8 +66,9 @@ def test_profiles_replace_stored_ones(spark):
     assert len(stored) == len(wanted) and set(stored) == wanted
 
 
-def test_expiry_writes_only_the_day_of_the_cut(spark):
-    root, start = data_path("odd"), dt.datetime(2025, 6, 2, 12)
+def test_expiry_writes_only_the_day_of_the_cut(spark, tmp_path):
+    root, start = str(tmp_path), dt.datetime(2025, 6, 2, 12)
+    spark.read.parquet(f"{data_path('odd')}/job_logs.parquet").write.parquet(f"{root}/job_logs.parquet")
     store = stored_tables(spark, root, "logs")
     folders = lambda: dict(map(tuple, store.manifest()["tables"]["job_logs"]["folders"]))
     logs = {r["log_id"]: r["timestamp"] for r in spark.read.parquet(f"{root}/job_logs.parquet").collect()}
