@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.session import prepare, run_dir, shared_table
+from quire.sources.store import children
 from quire.sources.tables import read_table, write_table
 
 # Fixed run instant used when a job is not given one, so reruns agree.
@@ -57,10 +57,8 @@ def append_new(spark: SparkSession, rows: DataFrame, name: str, key: str = "id",
     ranges the new rows are divided among files.
     """
     path = shared_table(spark, name)
-    try:
+    if any(not name.startswith(("_", ".")) for name in children(spark, path)):  # else the first run creates the table
         rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti").select(*rows.columns)
-    except AnalysisException:  # the first run creates the table
-        pass
     if spread:
         rows = rows.repartitionByRange(*spread)
     write_table(rows, path, mode="append", partition_by=partition_by)

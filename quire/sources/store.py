@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 MOST_FOLDERS = 8  # a table that is read by key is written anew beyond this
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def children(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder of any file system that Spark reads; none if there is no folder."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,8 +38,8 @@ class TableStore:
         self.spark, self.folder = spark, folder
 
     def versions(self) -> list[int]:
-        return sorted(int(name) for name in _children(self.spark, f"{self.folder}/manifests")
-                      if "_SUCCESS" in _children(self.spark, f"{self.folder}/manifests/{name}"))
+        return sorted(int(name) for name in children(self.spark, f"{self.folder}/manifests")
+                      if "_SUCCESS" in children(self.spark, f"{self.folder}/manifests/{name}"))
 
     def manifest(self) -> dict:
         """``version``, ``marks`` and per table its key and folders, each with the part that it holds."""
@@ -84,7 +84,7 @@ class Change:
         # The column itself stays in the files, so that a single folder is complete.
         dealt = rows.withColumn("_part", F.col(by).cast("string")).hint("rebalance", "_part")  # large parts get several files
         dealt.write.partitionBy("_part").parquet(path)
-        parts = [p for p in _children(self.store.spark, path) if p.startswith("_part=")]
+        parts = [p for p in children(self.store.spark, path) if p.startswith("_part=")]
         return [["" if "__HIVE_DEFAULT" in p else unquote(p.removeprefix("_part=")), f"{path}/{p}"] for p in parts]
 
     def append(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
