@@ -37,16 +37,17 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def versions(self) -> list[int]:
-        return sorted(int(name) for name in children(self.spark, f"{self.folder}/manifests")
-                      if "_SUCCESS" in children(self.spark, f"{self.folder}/manifests/{name}"))
+    def version(self) -> int:
+        """The number of the newest manifest that was written whole; 0 before the first."""
+        numbers = sorted(children(self.spark, f"{self.folder}/manifests"), reverse=True)
+        return next((int(n) for n in numbers if "_SUCCESS" in children(self.spark, f"{self.folder}/manifests/{n}")), 0)
 
     def manifest(self) -> dict:
         """``version``, ``marks`` and per table its key and folders, each with the part that it holds."""
-        versions = self.versions()
-        if not versions:
+        version = self.version()
+        if not version:
             return {"version": 0, "marks": {}, "tables": {}}
-        return json.loads(self.spark.read.text(f"{self.folder}/manifests/{versions[-1]:08d}").first()["value"])
+        return json.loads(self.spark.read.text(f"{self.folder}/manifests/{version:08d}").first()["value"])
 
     def mark(self, name: str) -> str | None:
         return self.manifest()["marks"].get(name)
@@ -136,6 +137,9 @@ class Change:
 
         Fails if another run has published since this one began.
         """
-        number = self.now["version"] + 1
+        if (newest := self.store.version()) != self.now["version"]:
+            raise RuntimeError(f"version {newest} exists since this run began; begin again")
+        # A manifest that a lost run left unfinished keeps its number.
+        number = 1 + max(map(int, children(self.store.spark, f"{self.store.folder}/manifests")), default=0)
         text = self.store.spark.createDataFrame([(json.dumps(self.now | {"version": number}),)], "value string")
         text.coalesce(1).write.mode("error").text(f"{self.store.folder}/manifests/{number:08d}")

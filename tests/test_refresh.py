@@ -75,7 +75,9 @@ def test_store_reads_the_newest_row_of_each_key(spark, tmp_path):
         assert dict(map(tuple, change.read("t").collect())) == expected
         change.publish()
     assert dict(map(tuple, store.read("t").collect())) == expected and len(store.manifest()["tables"]["t"]["folders"]) < 9
+    (tmp_path / "store" / "manifests" / "00000012").mkdir()  # as a run leaves it that is lost while publishing
     late, change = store.begin(), store.begin()
     change.publish()
+    assert store.version() == 13 and dict(map(tuple, store.read("t").collect())) == expected
     with pytest.raises(Exception, match="(?i)exist"):
         late.publish()

@@ -74,7 +74,7 @@ def test_expiry_writes_only_the_day_of_the_cut(spark, tmp_path):
     logs = {r["log_id"]: r["timestamp"] for r in spark.read.parquet(f"{root}/job_logs.parquet").collect()}
     for days in (0, 20, 20):
         cut = start + dt.timedelta(days=days)
-        before = folders() if store.versions() else {}
+        before = folders() if store.version() else {}
         kept = {r["log_id"] for r in monitoring.log_retention(spark, root, cut, dt.timedelta(0)).collect()}
         assert kept == {i for i, t in logs.items() if t is None or t >= cut}
         later = {d: f for d, f in before.items() if not d or d > cut.date().isoformat()}
