@@ -78,6 +78,17 @@ def test_content(spark, accepted):
         assert all(abs(s - ws) < 1e-6 for (_, _, s), (_, ws) in zip(g, want))
 
 
+def test_content_of_a_reader_who_has_seen_almost_everything(spark):
+    from quire.operators.recommend import content_recommendations
+
+    vectors = spark.createDataFrame([(f"a{i:02d}", [1.0, i / 50]) for i in range(50)], "article_id string, embedding array<double>")
+    profiles = spark.createDataFrame([("u", [1.0, 0.0]), ("v", [1.0, 0.0])], "user_id string, profile_vector array<double>")
+    touched = spark.createDataFrame([("u", f"a{i:02d}") for i in range(48)] * 2 + [("u", "gone"), ("v", "a01")], "user_id string, article_id string")
+    got = content_recommendations(profiles, vectors, touched, 3).orderBy("user_id", "rank").collect()
+    assert [(r["user_id"], r["rank"], r["article_id"]) for r in got] == [
+        ("u", 1, "a48"), ("u", 2, "a49"), ("v", 1, "a00"), ("v", 2, "a02"), ("v", 3, "a03")]
+
+
 def test_hybrid_blends_scaled_scores(spark):
     # Made-up scores for two readers; reader v has a single collaborative score.
     content = spark.createDataFrame([("u", 1, "a", 0.9), ("u", 2, "b", 0.5), ("u", 3, "c", 0.1)],

@@ -42,6 +42,27 @@ def test_small_blocks_give_the_same_lists(spark, vecs):
     assert {tuple(r[:3]) for r in big.collect()} == {tuple(r[:3]) for r in small.collect()}
 
 
+def test_block_returns_k_items_however_many_are_equal_or_left_out(spark):
+    import pyarrow as pa
+
+    from quire.operators.knn import _block_topk
+
+    ids = [f"i{n:03d}" for n in range(300)]
+    queries = pa.table({"qid": ["i000", "other"], "qvec": [[1.0, 0.0]] * 2, "skip": [ids[1:200], []]})
+    found = _block_topk(queries, pa.table({"iid": ids, "ivec": [[2.0, 0.0]] * 300}), 3, exclude_self=True)
+    assert found["qid"].to_pylist() == ["i000"] * 3 + ["other"] * 3
+    assert found["iid"].to_pylist() == ids[200:203] + ids[:3]
+
+
+def test_blocks_grow_with_the_table(spark):
+    from pyspark.sql import functions as F
+
+    from quire.operators.knn import _blocks
+
+    # A vector is sent once for each block of the other side.
+    assert [spark.range(1).select(_blocks(F.lit(n), F.lit(65536))).first()[0] for n in (500, 20_000, 500_000, 1_000_000)] == [1, 8, 8, 16]
+
+
 def test_ann_recall(spark, vecs):
     from pyspark.sql import functions as F
 
