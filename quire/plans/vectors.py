@@ -21,7 +21,7 @@ KNN_COLUMNS = ("id", "rank", "neighbor_id", "score")
 
 def article_knn(spark: SparkSession, root: str, k: int = 10, model: str = DEFAULT_MODEL) -> DataFrame:
     """Exact top-k related articles by cosine for every article with a vector."""
-    v = model_vectors(spark, root, model)
+    v = persist_and_read(spark, model_vectors(spark, root, model), "related_vectors")
     res = block_cosine_topk(
         v.select(F.col("article_id").alias("qid"), F.col("embedding").alias("qvec")),
         v.select(F.col("article_id").alias("iid"), F.col("embedding").alias("ivec")), k,
