@@ -49,7 +49,8 @@ def similar_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """For every reader profile, the k most similar other profiles by cosine."""
     from quire.plans.recommend import profile_vectors_rows
 
-    return similar_profiles(profile_vectors_rows(spark, root), k)
+    profiles = profile_vectors_rows(spark, root).select("user_id", "profile_vector")
+    return similar_profiles(persist_and_read(spark, profiles, "similar_profiles"), k)
 
 
 def hashing_encoder(dims: int = 64) -> Callable[[DataFrame, str], DataFrame]:
