@@ -58,6 +58,33 @@ def test_collaborative(spark, accepted):
         assert all(math.isclose(s, ws, rel_tol=1e-9) for (_, _, s), (_, ws) in zip(g, want[u]))
 
 
+def test_collaborative_in_many_blocks_and_chunks(spark, monkeypatch):
+    from quire.operators import collaborative as C
+    from quire.operators.recommend import collaborative_recommendations
+
+    monkeypatch.setattr(C, "WEIGHTS", 200)
+    monkeypatch.setattr(C, "CHUNK_PAIRS", 7)
+    rng = np.random.default_rng(3)
+    rows = [(f"u{rng.integers(40)}", f"a{int(rng.pareto(1) * 5) % 60}", ("read", "view")[rng.integers(4) // 3], None, None) for _ in range(400)]
+    want = {u: w for u, w in collaborative(rows, 4).items() if w}
+    got = {}
+    for r in collaborative_recommendations(spark.createDataFrame([r[:3] for r in rows], "user_id string, article_id string, action_type string"), 4) \
+            .orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"], []).append((r["article_id"], round(r["score"], 9)))
+    assert got == {u: [(a, round(s, 9)) for a, s in w] for u, w in want.items()}
+
+
+def test_collaborative_with_a_reader_of_very_many_articles(spark):
+    from quire.operators.recommend import collaborative_recommendations
+
+    # Their 100,000 articles would make five billion pairs.
+    rows = spark.range(100_000).selectExpr("'heavy' as user_id", "format_string('a%06d', id) as article_id", "'read' as action_type")
+    rows = rows.unionByName(spark.createDataFrame([("light", "a000001", "read")], rows.schema))
+    got = collaborative_recommendations(rows, 3).orderBy("rank").collect()
+    assert [(r["user_id"], r["article_id"], round(r["score"], 9)) for r in got] == [
+        ("light", a, round(1 / math.sqrt(2), 9)) for a in ("a000000", "a000002", "a000003")]
+
+
 def test_content(spark, accepted):
     root = data_path("sf0.01")
     vec = {r["article_id"]: np.asarray(r["embedding"], dtype=np.float64) for r in model_vectors(spark, root).collect()}
