@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from helpers import data_path
 
-from quire.operators.latent import text_vectors, train_text_vectors
+from quire.operators.latent import _strongest_directions, text_vectors, train_text_vectors
 from quire.plans import articles, vectors
 
 
@@ -44,3 +44,23 @@ def test_later_texts_get_vectors_without_training(spark):
     assert found["e"] is None and found["f"] is None
     assert np.allclose(found["a"], found["g"], atol=1e-4)
     assert np.dot(found["h"], found["c"]) > 0.9 > 0.1 > abs(np.dot(found["h"], found["a"]))
+
+
+def test_training_reads_the_texts_a_fixed_number_of_times(spark):
+    # Made-up texts of random words, more of them than the vectors have values.
+    rng = np.random.default_rng(3)
+    texts = [(str(i), " ".join(f"word{w}" for w in rng.zipf(1.3, 30) % 300)) for i in range(200)]
+    spark.sparkContext.setJobGroup("train", "train")
+    train_text_vectors(spark.createDataFrame(texts, "id string, text string"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("train")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 80
+
+
+def test_directions_are_the_strongest_singular_vectors(spark):
+    rng = np.random.default_rng(4)
+    dense = rng.normal(size=(60, 40)) * np.geomspace(1, 0.01, 40)
+    rows = [(list(range(40)), row.tolist()) for row in dense]
+    found = _strongest_directions(spark.createDataFrame(rows, "bucket array<int>, x array<double>"), 5)[:40]
+    wanted = np.linalg.svd(dense)[2][:5].T
+    assert np.allclose(np.abs((found * wanted).sum(0)), 1, atol=1e-9)
