@@ -8,7 +8,9 @@ import brute_force as B
 import numpy as np
 import pytest
 from helpers import data_path
+from pyspark.sql import functions as F
 
+from quire.functions.vectors import hashed_vectors
 from quire.operators.knn import block_cosine_topk
 from quire.plans import recommend, vectors
 from quire.plans.articles import model_vectors
@@ -127,3 +129,24 @@ def test_hashing_embedding_is_unit_length(spark):
     rows = vectors.article_embedding(spark, data_path("sf0.001")).collect()
     assert rows and all(r["embedding_dims"] == 64 and len(r["embedding"]) == 64 for r in rows)
     assert all(abs(np.linalg.norm(r["embedding"]) - 1) < 1e-5 or not any(r["embedding"]) for r in rows)
+
+
+def test_vectors_of_many_zeros_are_spread_over_tasks(spark):
+    # Made-up vectors, which take almost no room when they are compressed.
+    items = spark.range(20_000).select(F.col("id").cast("string").alias("iid"), F.transform(
+        F.sequence(F.lit(0), F.lit(1023)), lambda i: F.when(i == F.col("id") % 1024, 1.0).otherwise(0.0)).alias("ivec"))
+    asked = items.where("iid = '5'").toDF("qid", "qvec")
+    seen = block_cosine_topk(asked, items, 3, exclude_self=False)
+    assert [r["iid"] for r in seen.orderBy("rank").collect()] == ["10245", "1029", "11269"]
+    assert "REPARTITION_BY_NUM" in seen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hashed_vectors_put_each_weight_in_its_place(spark):
+    rows = [("a", f"term{i}", float(i)) for i in range(1, 9)] + [("b", "term3", 2.0)]
+    weights = spark.createDataFrame(rows, "id string, term string, weight double")
+    places = weights.select("id", "weight", F.pmod(F.xxhash64("term"), F.lit(16)).alias("b"), F.when(
+        F.pmod(F.shiftright(F.xxhash64("term"), 32), F.lit(2)) == 0, 1.0).otherwise(-1.0).alias("sign")).collect()
+    wanted = {i: [0.0] * 16 for i in "ab"}
+    for r in places:
+        wanted[r["id"]][r["b"]] += r["sign"] * r["weight"]
+    assert {r["id"]: r["vector"] for r in hashed_vectors(weights, 16).collect()} == wanted
