@@ -33,3 +33,14 @@ def test_finds_the_nearest(table, monkeypatch):
 def test_no_vectors(table):
     empty = table([], SCHEMA)
     assert neighbours.nearest_neighbours(empty, empty).collect() == []
+
+
+def test_queries_are_sent_once_to_each_piece():
+    """However fine the leaves, a query makes no more rows than there are pieces of work."""
+    sizes = np.array([5, 3, 0, 40, 2, 7, 1, 8])
+    pieces = neighbours.Pieces.of(sizes, 16)
+    found, leaves = pieces.visited(np.array([7, 3, 0, 1, 5, 4]))
+    assert found.tolist() == [0, 1, 2, 3, 4, 5]
+    assert [sorted(x.tolist()) for x in leaves] == [[0, 1], [3], [3], [3], [4, 5], [7]]
+    fine = neighbours.Pieces.of(np.full(1000, 3), 300)
+    assert len(fine.visited(np.arange(1000))[0]) == 10
