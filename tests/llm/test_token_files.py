@@ -29,3 +29,15 @@ def test_no_documents(table, spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     files, places = token_files.write_token_files(table([], SCHEMA), str(tmp_path / "none"), path)
     assert token_files.read_token_files(spark, files).collect() == places.collect() == []
+
+
+def test_accented_words_go_straight_to_the_model():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode = token_files.Encoder(path, 1)
+    list(encode(["first words"]))
+    whole, slow = encode._whole, []
+    encode._whole = lambda pieces: slow.extend(pieces) or whole(pieces)
+    text = "ÜBER Été!! straße$$$, l'été (x) 12 ŉ"
+    found = np.frombuffer(next(encode([text])), "<u4").tolist()
+    assert found == [*encode.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert sorted(slow) == sorted(["l'été", "(x)", "12", "ŉ"])
