@@ -43,3 +43,14 @@ def test_draws_follow_the_weights_of_all_segmentations(model):
     total = sum(weights.values())
     assert len(weights) > 5 and set(drawn) <= set(weights)
     assert all(abs(drawn[k] / 20_000 - w / total) < 0.015 for k, w in weights.items())
+
+
+def test_frequent_units_stay_when_texts_have_too_many(model, monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED", 100)
+    sampler = pieces.PieceSampler(model)
+    texts = [f"the {'x' * 1000}{i} the" for i in range(500)]
+    first = sampler.encode(texts, list(range(500)))
+    assert " the" in sampler.units and len(sampler.units) < 500
+    again = sampler.encode(texts, list(range(500)))
+    assert [x.tolist() for x in again] == [x.tolist() for x in first]
+    assert [sampler.decode(x.tolist()) for x in again] == texts
